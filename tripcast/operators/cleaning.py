@@ -76,10 +76,10 @@ def duration_band(duration: Column, threshold: int = DURATION_CAP_SECONDS) -> Co
             .when(duration > threshold, F.lit("long")))
 
 
-def _prepare_records(trips: DataFrame, day: str) -> DataFrame:
+def _prepare_records(trips: DataFrame, day: str, keep=()) -> DataFrame:
     out = cal.with_calendar_features(trips, PICKUP, day=day)
     out = out.withColumn("trip_duration", trip_duration())
-    return out.select(*PREPARED_COLUMNS)
+    return out.select(*PREPARED_COLUMNS, *keep)
 
 
 def prepare_exploratory(trips: DataFrame) -> DataFrame:
@@ -94,10 +94,14 @@ def prepare_initial(trips: DataFrame) -> DataFrame:
 
 
 def prepare_full(trips: DataFrame, cap: int = DURATION_CAP_SECONDS,
-                 holdout_share: float = DEFAULT_HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The initial preparation under the cap, with a ``split`` side per trip_id."""
+                 holdout_share: float = DEFAULT_HOLDOUT_SHARE, seed: int = DEFAULT_SEED,
+                 keep=()) -> DataFrame:
+    """The initial preparation under the cap, with a ``split`` side per trip_id.
+
+    ``keep`` names extra raw columns to carry along (e.g. VendorID).
+    """
     kept = filter_duration_cap(filter_nonzero_duration(filter_nonzero_coords(trips)), cap)
-    return with_split(_prepare_records(kept, day="month"), "trip_id", seed, holdout_share)
+    return with_split(_prepare_records(kept, day="month", keep=keep), "trip_id", seed, holdout_share)
 
 
 def prepare_labelled(labelled: DataFrame, cap: int = DURATION_CAP_SECONDS) -> DataFrame:
