@@ -14,11 +14,10 @@ are ranked by a distributed sort instead:
 4. one pass over the sorted slices keeps only the rows whose rank interval
    contains a wanted position, and interpolates between neighbours.
 
-Only the bounded per-partition totals and the picked rows reach the driver;
-the sorted slices are persisted for the two passes and released afterwards,
-and the tiny result is checkpointed to the shared folder so it no longer
-depends on them.  ``approx_quantiles`` is the one-pass alternative with a
-stated rank error.
+Only the bounded per-partition totals and the picked rows (at most two per
+group and position) reach the driver; the sorted slices are persisted for the
+two passes and released afterwards.  ``approx_quantiles`` is the one-pass
+alternative with a stated rank error.
 """
 
 from __future__ import annotations
@@ -30,8 +29,7 @@ import pandas as pd
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tripcast.session import ensure_shared_dir
+from pyspark.sql import types as T
 
 # position(n) -> 1-based fractional position in the sorted values.
 PositionRule = Callable[[int], float]
@@ -97,23 +95,25 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
                 targets.append((*g, n, name, lo, hi, pos - lo))
             wanted[g] = sorted(need)
 
+        # Only rows holding a wanted position leave the executors: at most two
+        # per (group, position), so this collect is bounded by the request.
         picked = ordered.mapInPandas(
-            _picker(keys, offsets, wanted),
-            schema=_pick_schema(ordered, keys))
-        picked = picked.checkpoint(eager=True) if ensure_shared_dir(spark) else picked
+            _picker(keys, offsets, wanted), schema=_pick_schema(ordered, keys)).collect()
     finally:
         ordered.unpersist()
 
-    key_schema = [f"`{k}` {ordered.schema[k].dataType.simpleString()}" for k in keys]
-    target_df = spark.createDataFrame(
-        targets, ", ".join(key_schema + ["n long", "stat string", "lo long", "hi long", "frac double"]))
-    lo_v = picked.select(*keys, F.col("pos").alias("lo"), F.col("v").alias("x_lo"))
-    hi_v = picked.select(*keys, F.col("pos").alias("hi"), F.col("v").alias("x_hi"))
-    joined = (target_df.join(F.broadcast(lo_v), [*keys, "lo"])
-                       .join(F.broadcast(hi_v), [*keys, "hi"])
-                       .withColumn("q", F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))))
-    out = joined.groupBy(*keys, "n").pivot("stat", list(positions)).agg(F.first("q"))
-    return out.select(*keys, "n", *[F.col(s).cast("double").alias(s) for s in positions])
+    at = {(tuple(r[k] for k in keys), r["pos"]): r["v"] for r in picked}
+    by_key: dict[tuple, dict] = {}
+    for *g, n, name, lo, hi, frac in targets:
+        g = tuple(g)
+        x_lo, x_hi = at[(g, lo)], at[(g, hi)]
+        row = by_key.setdefault(g, {"n": n})
+        row[name] = x_lo + frac * (x_hi - x_lo)
+    key_fields = [T.StructField(k, ordered.schema[k].dataType, True) for k in keys]
+    schema = T.StructType(key_fields + [T.StructField("n", T.LongType(), False)]
+                          + [T.StructField(name, T.DoubleType(), True) for name in positions])
+    rows = [(*g, v["n"], *[float(v[name]) for name in positions]) for g, v in by_key.items()]
+    return spark.createDataFrame(rows, schema)
 
 
 def _pick_schema(ordered: DataFrame, keys: Sequence[str]) -> str:

@@ -39,14 +39,18 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 KIND_HEADER, KIND_BLANK, KIND_MALFORMED, KIND_PARSED = "header", "blank", "malformed", "parsed"
 REASON_FIELD_COUNT, REASON_BAD_VALUE = "field_count", "bad_value"
+# Output layout of the ingestion job: one dataset partitioned by outcome.
+OUTCOME_PARSED, OUTCOME_QUARANTINE = "parsed", "quarantine"
+
+
+# A field wholly inside double quotes (fields hold no commas once split).
+_QUOTED_FIELD = r'(^|,)"([^,]*)"(?=,|$)'
 
 
 def _unquoted_fields(line: Column) -> Column:
-    fields = F.split(line, ",", -1)
-    return F.transform(fields, lambda f: F.when(
-        (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-        F.substring(f, F.lit(2), F.length(f) - 2),
-    ).otherwise(f))
+    """Split at every comma after dropping the quotes around wholly quoted
+    fields; one regex pass keeps this inside generated code."""
+    return F.split(F.regexp_replace(line, _QUOTED_FIELD, "$1$2"), ",", -1)
 
 
 def _typed(field: Column, dtype: T.DataType) -> Column:
@@ -70,9 +74,15 @@ def _valid(field: Column, dtype: T.DataType) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind``, ``reason`` and the 14 typed columns (null unless parsed)."""
+    """Add ``kind``, ``reason`` and the 14 typed columns (null unless parsed).
+
+    The field array is derived once, in its own projection, and every check
+    reads from it; Catalyst keeps that projection separate because the split
+    is too costly to repeat for each field reference.
+    """
     line = F.col("line")
-    fields = _unquoted_fields(line)
+    staged = lines.withColumn("_fields", _unquoted_fields(line))
+    fields = F.col("_fields")
     count_ok = F.size(fields) == N_FIELDS
     field = [F.element_at(fields, i + 1) for i in range(N_FIELDS)]
     values_ok = reduce(lambda a, b: a & b,
@@ -87,23 +97,49 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(is_header | is_blank, F.lit(None).cast("string"))
               .when(~count_ok, REASON_FIELD_COUNT)
               .when(~values_ok, REASON_BAD_VALUE))
+    staged = staged.withColumn("kind", kind).withColumn("reason", reason)
     parsed = F.col("kind") == KIND_PARSED
     typed = {name: F.when(parsed, _typed(field[i], t)).cast(t)
              for i, (name, t) in enumerate(RAW_CSV_FIELDS)}
-    return (lines.withColumn("kind", kind).withColumn("reason", reason)
-                 .withColumns(typed))
+    return staged.withColumns(typed).drop("_fields")
+
+
+def keep_kinds(classified: DataFrame, kinds: tuple[str, ...], columns: list) -> DataFrame:
+    """Rows of the given kinds, projected to ``columns``.
+
+    Rows are emitted by a generator over a one-element array (empty for other
+    kinds) rather than by a filter: a filter on ``kind`` would be pushed below
+    the projection that computes it, repeating the whole classification for
+    every field the predicate touches.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return classified.select(F.inline(F.when(F.col("kind").isin(*kinds), F.array(F.struct(*cols)))))
+
+
+PARSED_COLUMNS = ["source_file", "line_no", *[n for n, _ in RAW_CSV_FIELDS]]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed trip rows from the parsed lines: source_file, line_no, 14 columns."""
-    out = classify_lines(lines).where(F.col("kind") == KIND_PARSED)
-    return out.select("source_file", "line_no", *[n for n, _ in RAW_CSV_FIELDS])
+    return keep_kinds(classify_lines(lines), (KIND_PARSED,), PARSED_COLUMNS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every malformed line with its location, unchanged text and reason."""
-    out = classify_lines(lines).where(F.col("kind") == KIND_MALFORMED)
-    return out.select("source_file", "line_no", "line", "reason")
+    return keep_kinds(classify_lines(lines), (KIND_MALFORMED,),
+                      ["source_file", "line_no", "line", "reason"])
+
+
+def outcome_rows(lines: DataFrame) -> DataFrame:
+    """Parsed and malformed lines in one layout, tagged by ``outcome``:
+    typed columns for parsed lines, text and reason for malformed ones."""
+    keep_text = F.col("kind") == KIND_MALFORMED
+    return keep_kinds(classify_lines(lines), (KIND_PARSED, KIND_MALFORMED), [
+        F.when(keep_text, OUTCOME_QUARANTINE).otherwise(OUTCOME_PARSED).alias("outcome"),
+        *PARSED_COLUMNS,
+        F.when(keep_text, F.col("line")).alias("line"),
+        "reason",
+    ])
 
 
 def line_kind_report(lines: DataFrame) -> DataFrame:
@@ -131,10 +167,6 @@ def header_line_counts(lines: DataFrame) -> DataFrame:
     ).withColumn("other_lines", F.col("total_lines") - F.col("header_lines"))
 
 
-# Output layout of the ingestion job: one dataset partitioned by outcome.
-OUTCOME_PARSED, OUTCOME_QUARANTINE = "parsed", "quarantine"
-
-
 def ingest_lines(spark: SparkSession, lines_path: str, out_path: str) -> None:
     """Parse a stored table of raw lines into typed trips plus a quarantine.
 
@@ -145,15 +177,7 @@ def ingest_lines(spark: SparkSession, lines_path: str, out_path: str) -> None:
     appends twice.  The schema is fixed; nothing is inferred.
     """
     lines = spark.read.parquet(lines_path).select("source_file", "line_no", "line")
-    classified = classify_lines(lines).where(F.col("kind").isin(KIND_PARSED, KIND_MALFORMED))
-    keep_text = F.col("kind") == KIND_MALFORMED
-    out = classified.select(
-        F.when(keep_text, OUTCOME_QUARANTINE).otherwise(OUTCOME_PARSED).alias("outcome"),
-        "source_file", "line_no",
-        *[n for n, _ in RAW_CSV_FIELDS],
-        F.when(keep_text, F.col("line")).alias("line"),
-        "reason",
-    )
+    out = outcome_rows(lines)
     out.write.mode("overwrite").partitionBy("outcome").parquet(out_path)
 
 

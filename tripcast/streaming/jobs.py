@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcast.operators import cleaning, counting, models
@@ -47,13 +46,7 @@ def ingest_lines_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     are appended under ``out`` (``outcome=parsed`` / ``outcome=quarantine``),
     the same layout as the batch ingestion."""
     lines = _source(spark, landing, LINES_SCHEMA, max_files)
-    classified = csv_lines.classify_lines(lines).where(
-        F.col("kind").isin(csv_lines.KIND_PARSED, csv_lines.KIND_MALFORMED))
-    keep_text = F.col("kind") == csv_lines.KIND_MALFORMED
-    rows = classified.select(
-        F.when(keep_text, csv_lines.OUTCOME_QUARANTINE).otherwise(csv_lines.OUTCOME_PARSED).alias("outcome"),
-        "source_file", "line_no", *[n for n, _ in csv_lines.RAW_CSV_FIELDS],
-        F.when(keep_text, F.col("line")).alias("line"), "reason")
+    rows = csv_lines.outcome_rows(lines)
     writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
                   .partitionBy("outcome").outputMode("append").option("path", out))
     return _start(writer, trigger_once, interval)
