@@ -119,17 +119,26 @@ OLS_COLUMNS = ["term", "estimate", "std_error", "t_value", "p_value", "n", "r_sq
 
 
 def _ols_fit(df: DataFrame, label: str, predictors: Sequence[str]):
+    """Fit OLS on complete rows; the assembled rows stay persisted for the
+    solver's passes and the summary's, and the caller releases them."""
     rows = df.select(*predictors, F.col(label).cast("double").alias(label)).dropna()
-    assembled = VectorAssembler(inputCols=list(predictors), outputCol="ols_features").transform(rows)
+    assembled = (VectorAssembler(inputCols=list(predictors), outputCol="ols_features")
+                 .transform(rows).select("ols_features", label)
+                 .persist(StorageLevel.MEMORY_AND_DISK))
     lr = LinearRegression(featuresCol="ols_features", labelCol=label, regParam=0.0, solver="normal",
                           fitIntercept=True, standardization=True)
-    return lr.fit(assembled), assembled
+    try:
+        return lr.fit(assembled), assembled
+    except Exception:
+        assembled.unpersist()
+        raise
 
 
 def ols_coefficients(spark: SparkSession, df: DataFrame, label: str,
                      predictors: Sequence[str]) -> DataFrame:
     """Least-squares estimates as (term, estimate) rows, '(Intercept)' included."""
-    model, _ = _ols_fit(df, label, predictors)
+    model, assembled = _ols_fit(df, label, predictors)
+    assembled.unpersist()
     rows = [("(Intercept)", float(model.intercept))]
     rows += [(p, float(c)) for p, c in zip(predictors, model.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, estimate double")
@@ -142,16 +151,26 @@ def ols_summary(spark: SparkSession, df: DataFrame, label: str, predictors: Sequ
     residual standard error and F repeated on every row; optionally the
     residual quartiles.  Rows with a null value are left out first."""
     model, assembled = _ols_fit(df, label, predictors)
-    s = model.summary
-    n = int(s.numInstances)
-    k = len(predictors)
-    dof = n - k - 1
-    r2 = float(s.r2)
-    sse = float(s.meanSquaredError) * n
+    try:
+        s = model.summary
+        n = int(s.numInstances)
+        k = len(predictors)
+        dof = n - k - 1
+        r2 = float(s.r2)
+        r2adj = float(s.r2adj)
+        sse = float(s.meanSquaredError) * n
+        se = list(s.coefficientStandardErrors)
+        tv = list(s.tValues)
+        quart = None
+        if residual_quartiles:
+            resid = model.transform(assembled).select((F.col(label) - F.col("prediction")).alias("r"))
+            quart = ranks.order_statistics(resid, [], "r", {
+                "resid_q1": ranks.type7(0.25), "resid_median": ranks.type7(0.5),
+                "resid_q3": ranks.type7(0.75)}).first()
+    finally:
+        assembled.unpersist()
     rse = (sse / dof) ** 0.5 if dof > 0 else None
     f_stat = (r2 / k) / ((1.0 - r2) / dof) if dof > 0 and r2 < 1.0 else None
-    se = list(s.coefficientStandardErrors)
-    tv = list(s.tValues)
     terms = list(predictors) + ["(Intercept)"]
     est = list(model.coefficients.toArray()) + [float(model.intercept)]
     rows = [(t, float(e), float(a), float(b)) for t, e, a, b in zip(terms, est, se, tv)]
@@ -159,14 +178,10 @@ def ols_summary(spark: SparkSession, df: DataFrame, label: str, predictors: Sequ
     out = out.withColumn("p_value", two_sided_p_udf(F.col("t_value"), F.lit(float(dof))))
     out = out.select("term", "estimate", "std_error", "t_value", "p_value",
                      F.lit(n).cast("bigint").alias("n"), F.lit(r2).alias("r_squared"),
-                     F.lit(float(s.r2adj)).alias("adj_r_squared"),
+                     F.lit(r2adj).alias("adj_r_squared"),
                      F.lit(rse).cast("double").alias("residual_std_error"),
                      F.lit(f_stat).cast("double").alias("f_statistic"))
     if residual_quartiles:
-        resid = model.transform(assembled).select((F.col(label) - F.col("prediction")).alias("r"))
-        q = ranks.order_statistics(resid, [], "r", {
-            "resid_q1": ranks.type7(0.25), "resid_median": ranks.type7(0.5), "resid_q3": ranks.type7(0.75)})
-        quart = q.first()
         out = out.withColumns({c: F.lit(quart[c] if quart else None).cast("double")
                                for c in ("resid_q1", "resid_median", "resid_q3")})
     return out
