@@ -135,3 +135,18 @@ def test_analysis_sample_is_holdout_of_initial(spark, sf01):
         SELECT * EXCLUDE (b) FROM (SELECT *, (('0x' || substr(md5('5043:' || trip_id::VARCHAR), 1, 8))::BIGINT % 10000) AS b
         FROM ({J.PREPARE_INITIAL_SQL})) WHERE b >= 8000""")
     assert_same_rows(spark_rows(sample), want)
+
+
+def test_fixed_schema_csv_drops_same_rows_whatever_is_selected(spark, tmp_path):
+    from pyspark.sql import types as T
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "f.csv").write_text("a,b,c\n1,2.5,x\n2,oops,y\n3,4.5\n4,5.5,z,extra\n5,6.5,w\n6,,v\n")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("c", T.StringType())])
+    df = csv_files.read_trip_csv(spark, str(folder), schema)
+    assert sorted(r.a for r in df.collect()) == [1, 5, 6]
+    assert sorted(r.a for r in df.select("a").collect()) == [1, 5, 6]
+    assert df.count() == 3
+    inferred = csv_files.read_trip_csv(spark, str(folder))
+    assert dict(inferred.dtypes)["a"] == "int"
