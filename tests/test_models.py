@@ -213,3 +213,24 @@ def test_density_grid_edges(spark):
     df = spark.createDataFrame([(0.0, 2000.0), (99.9, 100.0), (2000.1, 5.0), (-0.1, 5.0)], "a double, b double")
     rows = sorted(spark_rows(evaluation.density_grid(df, "a", "b")))
     assert rows == [(0, 0, 1), (0, 19, 1)] or rows == [(0, 1, 1), (0, 19, 1)]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (MJ.month_hour_dummies, MJ.ONE_HOT_ENCODE_SQL),
+    (MJ.assembled_training_features, MJ.ASSEMBLE_FEATURES_SQL),
+    (MJ.scaled_training_features, MJ.STANDARD_SCALE_SQL),
+])
+def test_feature_jobs_match_reference_sql(spark, sf01, job, sql):
+    got = {r[0]: [list(x) for x in r[1:]] for r in job(spark, sf01).collect()}
+    want = {r[0]: [list(x) for x in r[1:]] for r in duckdb_rows(sf01, sql)}
+    assert got.keys() == want.keys()
+    for k, vecs in got.items():
+        for a, b in zip(vecs, want[k]):
+            assert len(a) == len(b)
+            assert all(math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-12) for u, v in zip(a, b)), k
+
+
+def test_analysis_sample_matches_reference_sql(spark, sf01):
+    from tripcast.plans import source_jobs
+    assert_same_rows(spark_rows(source_jobs.analysis_sample(spark, sf01)),
+                     duckdb_rows(sf01, source_jobs.ANALYSIS_SAMPLE_SQL))

@@ -141,9 +141,17 @@ def _duration():
     (P.summary_labelled, P.SUMMARY_LABELLED_SQL),
     (P.calendar_levels, P.AS_CATEGORICAL_SQL),
     (P.weekday_codes, P.CATEGORY_CODE_SQL),
+    (P.weekday_index, P.STRING_INDEX_SQL),
+    (P.calendar_factor_levels, P.PROFILE_CALENDAR_FACTORS_SQL),
+    (P.labelled_flag_levels, P.SUMMARY_LABELLED_FLAGS_SQL),
+    (P.trip_duration_histograms, P.PROFILE_TRIP_DURATIONS_SQL),
+    (P.labelled_duration_histograms, P.PROFILE_LABELLED_DURATIONS_SQL),
+    (P.vendor_duration_boxplots, P.BOXPLOT_DURATIONS_BY_VENDOR_SQL),
 ])
-def test_job_matches_reference_sql(spark, sf01, job, sql):
+def test_job_matches_reference_sql(spark, data_root, sf01, job, sql):
     assert_same_rows(spark_rows(job(spark, sf01)), duckdb_rows(sf01, sql))
+    odd = f"{data_root}/odd"
+    assert_same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql))
 
 
 def test_approx_summary_within_rank_error(spark, sf01):

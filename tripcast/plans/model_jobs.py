@@ -29,6 +29,37 @@ SCORED_SCHEMA = T.StructType([
 ])
 
 
+_TRAIN_SQL = f"SELECT * FROM ({trip_jobs.PREPARE_FULL_SQL}) WHERE split = 'train'"
+_DUMMIES_SQL = """
+list_transform(range(mm::BIGINT), lambda k: CASE WHEN pickup_month = k THEN 1.0 ELSE 0.0 END)"""
+_HOUR_DUMMIES_SQL = """
+list_transform(range(mh::BIGINT), lambda h: CASE WHEN pickup_hour = h THEN 1.0 ELSE 0.0 END)"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH t AS ({_TRAIN_SQL}),
+mx AS (SELECT max(pickup_month) AS mm, max(pickup_hour) AS mh FROM t)
+SELECT DISTINCT trip_id, {_DUMMIES_SQL} AS pickup_month_dummy, {_HOUR_DUMMIES_SQL} AS pickup_hour_dummy
+FROM t CROSS JOIN mx"""
+
+_ASSEMBLED_SQL = f"""
+WITH t AS (SELECT * FROM ({_TRAIN_SQL}) WHERE passenger_count IS NOT NULL AND pickup_longitude IS NOT NULL
+           AND pickup_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL),
+mx AS (SELECT max(pickup_month) AS mm, max(pickup_hour) AS mh FROM t),
+f AS (SELECT trip_id, list_concat({_DUMMIES_SQL}, {_HOUR_DUMMIES_SQL},
+        [passenger_count::DOUBLE, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude]) AS features
+      FROM t CROSS JOIN mx)"""
+
+ASSEMBLE_FEATURES_SQL = _ASSEMBLED_SQL + "\nSELECT DISTINCT trip_id, features FROM f"
+
+STANDARD_SCALE_SQL = _ASSEMBLED_SQL + """,
+slots AS (SELECT i, stddev_samp(features[i]) AS s FROM f CROSS JOIN range(1, (SELECT len(features) + 1 FROM f LIMIT 1)) r(i)
+          GROUP BY i),
+sd AS (SELECT list(coalesce(s, 0) ORDER BY i) AS s FROM slots)
+SELECT DISTINCT trip_id,
+       list_transform(features, lambda x, i: CASE WHEN sd.s[i] > 0 THEN x / sd.s[i] ELSE 0.0 END) AS scaled_features
+FROM f CROSS JOIN sd"""
+
+
 # ---- training sets and fitted models -------------------------------------------
 
 def full_sides(spark: SparkSession, data_dir: str,

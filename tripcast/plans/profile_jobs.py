@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import calendar as cal
 from tripcast.operators import cleaning, profiling, ranks
-from tripcast.plans.trip_jobs import PREPARE_INITIAL_SQL
+from tripcast.plans.trip_jobs import PREPARE_EXPLORATORY_SQL, PREPARE_FULL_SQL, PREPARE_INITIAL_SQL
 from tripcast.schemas import COORDINATES
 from tripcast.sources import tables
 
@@ -44,6 +44,92 @@ FROM (SELECT pickup_dow, count(*) AS n FROM ({PREPARE_INITIAL_SQL})
       WHERE pickup_dow IS NOT NULL GROUP BY pickup_dow)"""
 
 
+def _levels_sql(source: str, factors: dict[str, str]) -> str:
+    """Level table in summary style: all levels up to seven, else the six most
+    frequent (ties by level) and '(Other)'; nulls as "NA's" last."""
+    cols = ", ".join(f"{expr} AS {name}" for name, expr in factors.items())
+    names = ", ".join(factors)
+    return f"""
+WITH p AS (SELECT {cols} FROM ({source})),
+long AS (SELECT factor, v FROM p UNPIVOT INCLUDE NULLS (v FOR factor IN ({names}))),
+counts AS (SELECT factor, v, count(*) AS n FROM long WHERE v IS NOT NULL GROUP BY factor, v),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY factor ORDER BY n DESC, v) AS rk,
+                  count(*) OVER (PARTITION BY factor) AS levels,
+                  sum(n) OVER (PARTITION BY factor) AS total FROM counts),
+missing AS (SELECT factor, count(*) AS n FROM long WHERE v IS NULL GROUP BY factor)
+SELECT factor, v::VARCHAR AS level, n, rk::INT AS rank FROM ranked WHERE levels <= 7 OR rk < 7
+UNION ALL
+SELECT factor, '(Other)', any_value(total) - sum(n), 7 FROM ranked WHERE levels > 7 AND rk < 7 GROUP BY factor
+UNION ALL
+SELECT m.factor, 'NA''s', m.n, (least(coalesce(max(r.levels), 0), 7) + 1)::INT
+FROM missing m LEFT JOIN ranked r USING (factor) GROUP BY m.factor, m.n"""
+
+
+PROFILE_CALENDAR_FACTORS_SQL = _levels_sql(PREPARE_INITIAL_SQL, {
+    "dow": "(dayofweek(tpep_pickup_datetime) + 1)", "month": "pickup_month", "day": "pickup_day",
+    "hour": "pickup_hour", "minute": "pickup_minute"})
+
+SUMMARY_LABELLED_FLAGS_SQL = f"""
+SELECT level, n, rank FROM ({_levels_sql("SELECT * FROM labelled_trips", {"flag": "store_and_fwd_flag"})})"""
+
+STRING_INDEX_SQL = f"""
+SELECT pickup_dow, n, (row_number() OVER (ORDER BY n DESC, pickup_dow) - 1)::INT AS dow_index
+FROM (SELECT pickup_dow, count(*) AS n FROM ({PREPARE_EXPLORATORY_SQL})
+      WHERE pickup_dow IS NOT NULL GROUP BY pickup_dow)"""
+
+
+def _histogram_sql(durations: str) -> str:
+    """Round-width histograms of 'all', 'short' (< 3600) and 'long' (> 3600)."""
+    def scaled(x):
+        return f"(CASE WHEN e >= 0 THEN {x} / pow(10, e) ELSE {x} * pow(10, -e) END)"
+
+    def unscaled(k):
+        return f"(CASE WHEN e >= 0 THEN {k} * pow(10, e) ELSE {k} / pow(10, -e) END)"
+    return f"""
+WITH d AS (SELECT trip_duration::DOUBLE AS x FROM ({durations}) WHERE trip_duration IS NOT NULL),
+s AS (SELECT 'all' AS subset, x FROM d UNION ALL SELECT 'short', x FROM d WHERE x < 3600
+      UNION ALL SELECT 'long', x FROM d WHERE x > 3600),
+st AS (SELECT subset, min(x) AS lo, max(x) AS hi, count(*) AS cnt FROM s GROUP BY subset),
+w AS (SELECT *, floor(log10((hi - lo) / 100)) AS e FROM st WHERE hi > lo),
+w2 AS (SELECT *, CASE WHEN r <= 1.4 THEN 1 WHEN r <= 2.8 THEN 2 WHEN r <= 7 THEN 5 ELSE 10 END AS m
+       FROM (SELECT *, ((hi - lo) / 100) / pow(10, e) AS r FROM w)),
+w3 AS (SELECT *, floor({scaled("lo")} / m) AS k_lo, ceil({scaled("hi")} / m) AS k_hi FROM w2),
+grid AS (SELECT subset, e, m, k_lo, unnest(range(1, (k_hi - k_lo + 1)::BIGINT)) AS bin FROM w3),
+binned AS (SELECT s.subset, greatest(least(ceil({scaled("x")} / m) - k_lo, k_hi - k_lo), 1) AS bin,
+                  count(*) AS n FROM s JOIN w3 USING (subset) GROUP BY ALL)
+SELECT g.subset, {unscaled("((g.k_lo + g.bin - 1) * g.m)")}::DOUBLE AS bin_start,
+       {unscaled("((g.k_lo + g.bin) * g.m)")}::DOUBLE AS bin_end, coalesce(b.n, 0) AS n
+FROM grid g LEFT JOIN binned b ON g.subset = b.subset AND g.bin = b.bin
+UNION ALL
+SELECT subset, lo, hi, cnt FROM st WHERE hi = lo"""
+
+
+PROFILE_TRIP_DURATIONS_SQL = _histogram_sql(PREPARE_INITIAL_SQL)
+PROFILE_LABELLED_DURATIONS_SQL = _histogram_sql("SELECT trip_duration FROM labelled_trips")
+
+BOXPLOT_DURATIONS_BY_VENDOR_SQL = f"""
+WITH v AS (SELECT t.VendorID, p.trip_duration::DOUBLE AS x
+           FROM ({PREPARE_FULL_SQL}) p JOIN (SELECT DISTINCT trip_id, VendorID FROM trip_records) t USING (trip_id)
+           WHERE t.VendorID IS NOT NULL),
+r AS (SELECT VendorID, x, row_number() OVER (PARTITION BY VendorID ORDER BY x) AS i,
+             count(*) OVER (PARTITION BY VendorID) AS n FROM v),
+pos AS (SELECT *, floor((n + 3) / 2.0) / 2.0 AS lp, n + 1 - floor((n + 3) / 2.0) / 2.0 AS up FROM r),
+h AS (SELECT VendorID, any_value(n) AS n,
+             avg(x) FILTER (i = floor(lp) OR i = ceil(lp)) AS lower_hinge,
+             quantile_cont(x, 0.5) AS median,
+             avg(x) FILTER (i = floor(up) OR i = ceil(up)) AS upper_hinge FROM pos GROUP BY VendorID),
+f AS (SELECT *, lower_hinge - 1.5 * (upper_hinge - lower_hinge) AS lf,
+                upper_hinge + 1.5 * (upper_hinge - lower_hinge) AS uf FROM h)
+SELECT f.VendorID, any_value(f.n) AS n,
+       min(v.x) FILTER (v.x >= lf AND v.x <= uf) AS lower_whisker, any_value(lower_hinge) AS lower_hinge,
+       any_value(median) AS median, any_value(upper_hinge) AS upper_hinge,
+       max(v.x) FILTER (v.x >= lf AND v.x <= uf) AS upper_whisker,
+       count(*) FILTER (v.x < lf OR v.x > uf) AS n_outliers,
+       min(v.x) FILTER (v.x < lf OR v.x > uf) AS min_outlier,
+       max(v.x) FILTER (v.x < lf OR v.x > uf) AS max_outlier
+FROM f JOIN v USING (VendorID) GROUP BY f.VendorID"""
+
+
 def _initial(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.prepare_initial(tables.trip_records(spark, data_dir))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripcast.functions.split import DEFAULT_HOLDOUT_SHARE, with_split
 from tripcast.operators import cleaning
 from tripcast.session import fresh_dir
+from tripcast.plans import trip_jobs
 from tripcast.sources import csv_files, csv_lines, tables
 
 HEADER_LINE_COUNTS_SQL = """
@@ -77,6 +78,11 @@ SELECT source_file, line_no,
 FROM k WHERE kind = 'parsed'"""
 
 
+ANALYSIS_SAMPLE_SQL = f"""
+SELECT * FROM ({trip_jobs.PREPARE_INITIAL_SQL})
+WHERE (('0x' || substr(md5('5043:' || trip_id::VARCHAR), 1, 8))::BIGINT % 10000) >= 9995"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.trip_lines(spark, data_dir)
 
