@@ -150,3 +150,13 @@ def test_fixed_schema_csv_drops_same_rows_whatever_is_selected(spark, tmp_path):
     assert df.count() == 3
     inferred = csv_files.read_trip_csv(spark, str(folder))
     assert dict(inferred.dtypes)["a"] == "int"
+
+
+def test_versioned_output_replaces_without_deleting(spark, tmp_path):
+    from tripcast.sources import versioned
+    out = str(tmp_path / "v")
+    assert versioned.current_version(spark, out) is None
+    first = versioned.write_version(spark, spark.range(3), out)
+    second = versioned.write_version(spark, spark.range(5), out)
+    assert spark.read.parquet(versioned.current_path(spark, out)).count() == 5
+    assert os.path.isdir(first.replace("file:", "")) and os.path.isdir(second.replace("file:", ""))

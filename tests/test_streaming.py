@@ -41,7 +41,7 @@ def test_stream_ingest_equals_batch_after_restart(spark, odd):
     got = spark_rows(jobs.read_ingested(spark, out))
     want = spark_rows(csv_lines.parse_lines(lines))
     assert_same_rows(got, want)
-    quarantined = csv_lines.read_quarantine(spark, out).count()
+    quarantined = jobs.read_quarantined(spark, out).count()
     assert quarantined == csv_lines.malformed_lines(lines).count()
 
 

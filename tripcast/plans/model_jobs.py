@@ -18,7 +18,7 @@ from tripcast.functions.split import DEFAULT_HOLDOUT_SHARE
 from tripcast.operators import cleaning, evaluation, models, profiling
 from tripcast.plans import trip_jobs
 from tripcast.session import fresh_dir
-from tripcast.sources import csv_files, tables
+from tripcast.sources import csv_files, tables, versioned
 
 FULL, LABELLED = "full", "labelled"
 MODEL_NAMES = (LABELLED, FULL)
@@ -84,18 +84,27 @@ def training_sets(spark: SparkSession, data_dir: str, sides: DataFrame) -> dict[
 
 def train_and_save(spark: SparkSession, data_dir: str, sides: DataFrame,
                    model_dir: str | None = None) -> dict[str, str]:
-    """Fit the duration pipeline on both training sets and save each model,
-    replacing earlier saves.  Returns the saved paths by model name."""
+    """Fit the duration pipeline on both training sets and save each model as
+    a new version under ``<model_dir>/<name>``; the newest committed version
+    replaces earlier saves for every reader, and nothing is deleted.
+    Returns the saved paths by model name."""
     root = model_dir or fresh_dir(spark, "duration-models")
     paths = {}
     for name, train in training_sets(spark, data_dir, sides).items():
         model = models.fit_duration_model(train)
-        path = f"{root}/{name}"
-        model.write().overwrite().save(path)
+        version = versioned.new_version()
+        path = versioned.version_path(f"{root}/{name}", version)
+        model.write().save(path)
+        versioned.commit(spark, f"{root}/{name}", version)
         paths[name] = path
     return paths
 
 
+def load_saved_model(spark: SparkSession, model_dir: str, name: str) -> PipelineModel:
+    """The newest committed save of a duration model."""
+    return PipelineModel.load(versioned.current_path(spark, f"{model_dir.rstrip('/')}/{name}"))
+
+
 def trained_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and reload both models; report coefficients per raw slot."""
     sides = full_sides(spark, data_dir)

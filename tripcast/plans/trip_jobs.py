@@ -162,7 +162,7 @@ def prepared_full_sides(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def write_full_sides(prepared: DataFrame, out_dir: str) -> None:
-    prepared.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    prepared.write.mode("errorifexists").partitionBy("split").parquet(out_dir)
 
 
 def read_full_sides(spark: SparkSession, out_dir: str) -> DataFrame:

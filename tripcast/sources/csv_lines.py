@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.schemas import CSV_HEADER_PREFIX, RAW_CSV_FIELDS
+from tripcast.sources import versioned
 
 N_FIELDS = len(RAW_CSV_FIELDS)
 
@@ -170,29 +171,33 @@ def header_line_counts(lines: DataFrame) -> DataFrame:
 def ingest_lines(spark: SparkSession, lines_path: str, out_path: str) -> None:
     """Parse a stored table of raw lines into typed trips plus a quarantine.
 
-    One pass over the input writes both results under ``out_path``:
-    ``outcome=parsed`` holds the typed trips and ``outcome=quarantine`` the
-    malformed lines with their reason; headers and blank lines are dropped.
-    The write replaces any earlier output, so a rerun after a stop never
-    appends twice.  The schema is fixed; nothing is inferred.
+    One pass over the input writes both results as a new version of
+    ``out_path``: ``outcome=parsed`` holds the typed trips and
+    ``outcome=quarantine`` the malformed lines with their reason; headers and
+    blank lines are dropped.  Readers see the newest committed version, so a
+    rerun after a stop replaces the result and never appends twice, and no
+    earlier output is deleted.  The schema is fixed; nothing is inferred.
     """
     lines = spark.read.parquet(lines_path).select("source_file", "line_no", "line")
-    out = outcome_rows(lines)
-    out.write.mode("overwrite").partitionBy("outcome").parquet(out_path)
+    versioned.write_version(spark, outcome_rows(lines), out_path, partition_by=["outcome"])
 
 
-def _outcome(spark: SparkSession, out_path: str, outcome: str) -> DataFrame:
-    # Filtering on the partition column prunes to one folder, and an outcome
-    # with no rows (no folder written) reads as empty instead of failing.
-    df = spark.read.parquet(out_path)
-    return df.where(F.col("outcome") == outcome)
+def read_outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
+    """One outcome of a folder laid out by outcome.
+
+    Filtering on the partition column prunes to one sub-folder, and an
+    outcome with no rows (no sub-folder written) reads as empty.
+    """
+    return spark.read.parquet(folder).where(F.col("outcome") == outcome)
 
 
 def read_ingested_trips(spark: SparkSession, out_path: str) -> DataFrame:
-    df = _outcome(spark, out_path, OUTCOME_PARSED)
-    return df.select("source_file", "line_no", *[n for n, _ in RAW_CSV_FIELDS])
+    """Typed trips of the newest committed ingestion run."""
+    df = read_outcome(spark, versioned.current_path(spark, out_path), OUTCOME_PARSED)
+    return df.select(*PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
-    df = _outcome(spark, out_path, OUTCOME_QUARANTINE)
+    """Quarantined lines of the newest committed ingestion run."""
+    df = read_outcome(spark, versioned.current_path(spark, out_path), OUTCOME_QUARANTINE)
     return df.select("source_file", "line_no", "line", "reason")

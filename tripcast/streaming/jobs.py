@@ -7,8 +7,9 @@ resumes where the last committed micro-batch ended:
 * ingestion and preparation are stateless per row and append through the
   file sink, whose commit log makes output exactly-once;
 * weekday counting keeps seven running counts in the state store (no
-  watermark: late rows still count) and rewrites the small result table on
-  every batch, which is idempotent when a batch is replayed;
+  watermark: late rows still count) and publishes the small result table as
+  a new committed version on every batch, which is safe when a batch is
+  replayed;
 * scoring loads the saved model once and appends predictions.
 
 ``trigger_once=True`` (Spark's available-now trigger) drains what has landed
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcast.operators import cleaning, counting, models
 from tripcast.schemas import LINES_SCHEMA, TRIP_RECORD_SCHEMA, UNLABELLED_SCHEMA
-from tripcast.sources import csv_lines
+from tripcast.sources import csv_lines, versioned
 
 
 def _source(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
@@ -70,15 +71,17 @@ def weekday_counts_stream(spark: SparkSession, landing: str, out: str, checkpoin
                           interval: str = "1 minute") -> StreamingQuery:
     """Running counts of exploratory-prepared trips per pickup weekday.
 
-    The state holds one count per weekday; each micro-batch rewrites the
-    seven-row result table, so replaying a batch after a restart cannot
-    double-count.
+    The state holds one count per weekday; each micro-batch publishes the
+    whole seven-row result as a new committed version of ``out``, so
+    replaying a batch after a restart cannot double-count, and readers always
+    see one complete table.
     """
     trips = _source(spark, landing, TRIP_RECORD_SCHEMA, max_files)
     counts = counting.group_count(cleaning.prepare_exploratory(trips), "pickup_dow")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        version = f"{batch_id:012d}-{versioned.new_version()}"
+        versioned.write_version(spark, batch, out, version=version)
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
                     .foreachBatch(publish))
@@ -109,7 +112,14 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return csv_lines.read_ingested_trips(spark, out)
+    """Typed trips appended by the ingestion stream (the sink's committed files)."""
+    return csv_lines.read_outcome(spark, out, csv_lines.OUTCOME_PARSED).select(*csv_lines.PARSED_COLUMNS)
+
+
+def read_quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """Malformed lines set aside by the ingestion stream."""
+    return csv_lines.read_outcome(spark, out, csv_lines.OUTCOME_QUARANTINE).select(
+        "source_file", "line_no", "line", "reason")
 
 
 def read_prepared(spark: SparkSession, out: str) -> DataFrame:
@@ -117,7 +127,7 @@ def read_prepared(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("pickup_dow", "n")
+    return spark.read.parquet(versioned.current_path(spark, out)).select("pickup_dow", "n")
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
