@@ -112,3 +112,16 @@ def test_schema_rows_lists_stored_columns(spark, sf01):
     assert rows[0] == (1, "trip_id", "bigint")
     assert (3, "tpep_pickup_datetime", "timestamp_ntz") in rows
     assert len(rows) == 18
+
+
+def test_format_epoch_parts(spark):
+    df = spark.createDataFrame([(1465120800,)], "s long")  # 2016-06-05 10:00:00 UTC
+    row = df.select(cal.format_epoch("s", "MM", as_int=True), cal.format_epoch("s", "EEE"),
+                    cal.format_epoch("s", "HH", as_int=True), cal.format_epoch("s", "EEE", as_int=True)).first()
+    assert tuple(row) == (6, "Sun", 10, None)
+
+
+def test_prepare_full_minimum_duration(spark, sf01):
+    trips = spark.read.parquet(f"{sf01}/trip_records.parquet")
+    assert cleaning.prepare_full(trips).where("trip_duration < 0").count() > 0
+    assert cleaning.prepare_full(trips, min_seconds=1).where("trip_duration < 1").count() == 0

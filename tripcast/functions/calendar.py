@@ -27,6 +27,14 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.floor(micro / F.lit(1_000_000)).cast("bigint")
 
 
+def format_epoch(seconds: str | Column, pattern: str, as_int: bool = False) -> Column:
+    """Epoch seconds as text in a datetime pattern (UTC wall clock), e.g.
+    'MM' or 'EEE'; ``as_int`` turns numeric text into an int, null when the
+    text is not a number."""
+    text = F.from_unixtime(_c(seconds), pattern)
+    return text.try_cast("int") if as_int else text
+
+
 def duration_seconds(pickup: str | Column, dropoff: str | Column) -> Column:
     """Dropoff minus pickup in whole seconds; zero and negative stay as they are."""
     return (epoch_seconds(dropoff) - epoch_seconds(pickup)).cast("bigint")

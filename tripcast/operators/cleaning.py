@@ -64,10 +64,12 @@ def filter_nonzero_duration(trips: DataFrame, pickup: str = PICKUP, dropoff: str
 
 
 def filter_duration_cap(trips: DataFrame, cap: int = DURATION_CAP_SECONDS,
-                        duration: Column | None = None) -> DataFrame:
-    """Keep trips with duration strictly under the cap; zero and negative stay."""
+                        duration: Column | None = None, min_seconds: int | None = None) -> DataFrame:
+    """Keep trips with duration strictly under the cap; zero and negative stay
+    unless ``min_seconds`` asks for a lower bound (inclusive)."""
     d = trip_duration() if duration is None else duration
-    return trips.where(d < F.lit(cap))
+    kept = trips.where(d < F.lit(cap))
+    return kept if min_seconds is None else kept.where(d >= F.lit(min_seconds))
 
 
 def duration_band(duration: Column, threshold: int = DURATION_CAP_SECONDS) -> Column:
@@ -95,12 +97,14 @@ def prepare_initial(trips: DataFrame) -> DataFrame:
 
 def prepare_full(trips: DataFrame, cap: int = DURATION_CAP_SECONDS,
                  holdout_share: float = DEFAULT_HOLDOUT_SHARE, seed: int = DEFAULT_SEED,
-                 keep=()) -> DataFrame:
+                 keep=(), min_seconds: int | None = None) -> DataFrame:
     """The initial preparation under the cap, with a ``split`` side per trip_id.
 
+    Negative durations stay by default; ``min_seconds`` drops shorter trips.
     ``keep`` names extra raw columns to carry along (e.g. VendorID).
     """
-    kept = filter_duration_cap(filter_nonzero_duration(filter_nonzero_coords(trips)), cap)
+    kept = filter_duration_cap(filter_nonzero_duration(filter_nonzero_coords(trips)), cap,
+                               min_seconds=min_seconds)
     return with_split(_prepare_records(kept, day="month", keep=keep), "trip_id", seed, holdout_share)
 
 
