@@ -15,6 +15,15 @@ def _col(spark, values, name="x", dtype="double"):
     return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")
 
 
+def test_order_statistics_without_keys_and_constant_values(spark):
+    df = _col(spark, [5.0] * 50 + [None])
+    row = ranks.order_statistics(df, [], "x", {"m": ranks.type7(0.5)}, list_limit=0).first()
+    assert (row.n, row.m) == (50, 5.0)
+    row = ranks.order_statistics(_col(spark, [float(v) for v in range(1, 1001)]), [], "x",
+                                 {"q": ranks.type7(0.25)}, buckets=8, list_limit=3).first()
+    assert row.q == 250.75
+
+
 def test_type7_quartiles_of_one_to_four(spark):
     out = profiling.summary_numeric(_col(spark, [1.0, 2.0, 3.0, 4.0, None]), ["x"]).first()
     assert (out.q1, out.median, out.q3, out.nulls) == (1.75, 2.5, 3.25, 1)
@@ -27,7 +36,7 @@ def test_summary_of_all_null_column_is_null(spark):
     assert rows["a"].median == 1.5
 
 
-def test_order_statistics_match_numpy_with_skew_and_ties(spark):
+def _skewed_groups(spark):
     rnd = random.Random(7)
     rows = []
     for g in ["a", "b", "c"]:
@@ -36,10 +45,26 @@ def test_order_statistics_match_numpy_with_skew_and_ties(spark):
         if g == "a":
             vals += [3.0] * 600  # one hot value holding most of the group
         rows += [(g, v) for v in vals]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    return spark.createDataFrame(rows, "g string, v double").repartition(5), rows
+
+
+@pytest.mark.parametrize("method", [
+    "listed", "refined", "refined_coarse", "sort_fallback", "sort"])
+def test_order_statistics_match_numpy_with_skew_and_ties(spark, method):
+    df, rows = _skewed_groups(spark)
     probs = {"p10": 0.1, "q1": 0.25, "med": 0.5, "p99": 0.99}
-    got = {r.g: r for r in ranks.order_statistics(df, ["g"], "v",
-                                                  {k: ranks.type7(p) for k, p in probs.items()}).collect()}
+    rules = {k: ranks.type7(p) for k, p in probs.items()}
+    if method == "listed":
+        out = ranks.order_statistics(df, ["g"], "v", rules)
+    elif method == "refined":
+        out = ranks.order_statistics(df, ["g"], "v", rules, buckets=16, list_limit=5)
+    elif method == "refined_coarse":
+        out = ranks.order_statistics(df, ["g"], "v", rules, buckets=2, list_limit=0)
+    elif method == "sort_fallback":
+        out = ranks.order_statistics(df, ["g"], "v", rules, list_limit=0, max_rounds=0)
+    else:
+        out = ranks.order_statistics_by_sort(df, ["g"], "v", rules)
+    got = {r.g: r for r in out.collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     for g, part in pdf.groupby("g"):
         assert got[g].n == len(part)

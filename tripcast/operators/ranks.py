@@ -1,8 +1,22 @@
 """Exact order statistics (quantiles, hinges) without gathering a group.
 
 Spark's exact ``percentile`` merges every distinct value of a group in one
-task, which does not hold for a billion distinct coordinates.  Here the values
-are ranked by a distributed sort instead:
+task, which does not hold for a billion distinct coordinates.  Two exact,
+distributed methods live here.
+
+``order_statistics`` (the default) narrows every wanted rank by histogram
+refinement: one aggregation gives each group's count, minimum and maximum;
+then each round scans the values once, keeps those inside each wanted rank's
+current bracket (a broadcast table of brackets, one row per wanted rank),
+and counts them in equal-width buckets with their minimum and maximum.  The
+bucket holding the rank becomes the next, much narrower bracket, and the
+exact count below it is carried along.  A bracket is resolved when its
+minimum equals its maximum, or when it holds few enough rows to list its
+distinct values.  Each round shuffles at most ``buckets`` rows per wanted
+rank and partition (map-side combined), never the data itself, and a value
+repeated a billion times is one bucket.
+
+``order_statistics_by_sort`` ranks by a distributed sort instead:
 
 1. collapse to ``(key, value, cnt)`` - a map-side combined aggregation, so a
    value repeated a billion times is one row and cannot skew a task;
@@ -14,10 +28,10 @@ are ranked by a distributed sort instead:
 4. one pass over the sorted slices keeps only the rows whose rank interval
    contains a wanted position, and interpolates between neighbours.
 
-Only the bounded per-partition totals and the picked rows (at most two per
-group and position) reach the driver; the sorted slices are persisted for the
-two passes and released afterwards.  ``approx_quantiles`` is the one-pass
-alternative with a stated rank error.
+Only bounded tables reach the driver: group statistics, bucket counts (at
+most ``buckets`` per wanted rank), short value lists, per-partition totals
+and picked rows.  ``approx_quantiles`` is the one-pass alternative with a
+stated rank error.
 """
 
 from __future__ import annotations
@@ -52,15 +66,12 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
-                     positions: dict[str, PositionRule]) -> DataFrame:
-    """Interpolated order statistics of ``value`` per group of ``keys``.
+def order_statistics_by_sort(df: DataFrame, keys: Sequence[str], value: str,
+                             positions: dict[str, PositionRule]) -> DataFrame:
+    """``order_statistics`` by one distributed sort of the distinct values.
 
-    ``positions`` maps an output column to a rule giving a 1-based fractional
-    position from the group's non-null count n; the result is
-    x[floor(pos)] + frac(pos) * (x[ceil(pos)] - x[floor(pos)]).  Returns one
-    row per group having values: the keys, ``n`` and one double per position.
-    Nulls are left out; empty groups give no row.
+    Costs a shuffle of every distinct (group, value) pair, so it serves as
+    the fallback for brackets that histogram refinement cannot narrow.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -116,6 +127,121 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
     return spark.createDataFrame(rows, schema)
 
 
+def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
+                     positions: dict[str, PositionRule], buckets: int = 1024,
+                     list_limit: int = 100_000, max_rounds: int = 24) -> DataFrame:
+    """Interpolated order statistics of ``value`` per group of ``keys``.
+
+    ``positions`` maps an output column to a rule giving a 1-based fractional
+    position from the group's non-null count n; the result is
+    x[floor(pos)] + frac(pos) * (x[ceil(pos)] - x[floor(pos)]).  Returns one
+    row per group having values: the keys, ``n`` and one double per position.
+    Nulls and NaN are left out; empty groups give no row.  Groups are expected
+    to be few (columns, models, vendors): their statistics meet on the driver.
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    gcols = keys or ["_group"]
+    base = df.select(*keys, F.col(value).cast("double").alias("_x"))
+    if not keys:
+        base = base.withColumn("_group", F.lit(0))
+    base = base.where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    stats = base.groupBy(*gcols).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"),
+                                     F.max("_x").alias("hi")).collect()
+
+    # One target per distinct wanted rank of each group.
+    targets: dict[int, dict] = {}
+    plan = []
+    for row in stats:
+        g = tuple(row[k] for k in gcols)
+        n = int(row["n"])
+        rank_ids: dict[int, int] = {}
+        for name, rule in positions.items():
+            pos = min(max(rule(n), 1.0), float(n))
+            lo, hi = math.floor(pos), math.ceil(pos)
+            for r in (lo, hi):
+                if r not in rank_ids:
+                    rank_ids[r] = len(targets)
+                    targets[rank_ids[r]] = {"g": g, "rank": r, "lo": float(row["lo"]),
+                                           "hi": float(row["hi"]), "below": 0, "rows": n}
+            plan.append((g, n, name, rank_ids[lo], rank_ids[hi], pos - lo))
+
+    values: dict[int, float] = {}
+    for t_id, t in targets.items():
+        if t["lo"] == t["hi"]:
+            values[t_id] = t["lo"]
+    key_fields = [T.StructField(k, base.schema[k].dataType, True) for k in gcols]
+    bracket_schema = T.StructType(key_fields + [
+        T.StructField("_tid", T.IntegerType(), False), T.StructField("_lo", T.DoubleType(), False),
+        T.StructField("_hi", T.DoubleType(), False)])
+
+    def in_brackets(ids):
+        rows = [(*targets[i]["g"], i, targets[i]["lo"], targets[i]["hi"]) for i in ids]
+        brackets = spark.createDataFrame(rows, bracket_schema)
+        # The bracket table has one row per wanted rank: small by construction.
+        joined = base.join(F.broadcast(brackets), gcols)
+        return joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+
+    for _ in range(max_rounds):
+        active = [i for i, t in targets.items() if i not in values and t["rows"] > list_limit]
+        if not active:
+            break
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+        bucket = F.least(F.floor((F.col("_x") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        counts = (in_brackets(active).groupBy("_tid", bucket.alias("_b"))
+                  .agg(F.count(F.lit(1)).alias("c"), F.min("_x").alias("mn"), F.max("_x").alias("mx"))
+                  .collect())
+        by_target: dict[int, list] = {}
+        for r in counts:
+            by_target.setdefault(r["_tid"], []).append((r["_b"], r["c"], r["mn"], r["mx"]))
+        for t_id in active:
+            t = targets[t_id]
+            need = t["rank"] - t["below"]
+            seen = 0
+            for _, c, mn, mx in sorted(by_target.get(t_id, [])):
+                if seen + c >= need:
+                    t.update(below=t["below"] + seen, lo=float(mn), hi=float(mx), rows=int(c))
+                    if mn == mx:
+                        values[t_id] = float(mn)
+                    break
+                seen += c
+
+    listed = [i for i, t in targets.items() if i not in values and t["rows"] <= list_limit]
+    if listed:
+        # Each listed bracket holds at most ``list_limit`` rows, so its
+        # distinct values are a short list.
+        rows = (in_brackets(listed).groupBy("_tid", "_x").agg(F.count(F.lit(1)).alias("c"))
+                .collect())
+        by_target = {}
+        for r in rows:
+            by_target.setdefault(r["_tid"], []).append((r["_x"], r["c"]))
+        for t_id in listed:
+            t = targets[t_id]
+            need, seen = t["rank"] - t["below"], 0
+            for x, c in sorted(by_target[t_id]):
+                seen += c
+                if seen >= need:
+                    values[t_id] = float(x)
+                    break
+    for t_id, t in targets.items():
+        if t_id not in values:
+            subset = in_brackets([t_id]).select("_x")
+            got = order_statistics_by_sort(subset, [], "_x", {"v": lambda n, k=t["rank"] - t["below"]: float(k)})
+            values[t_id] = float(got.first()["v"])
+
+    out_rows: dict[tuple, dict] = {}
+    for g, n, name, lo_id, hi_id, frac in plan:
+        x_lo, x_hi = values[lo_id], values[hi_id]
+        out_rows.setdefault(g, {"n": n})[name] = x_lo + frac * (x_hi - x_lo)
+    schema = T.StructType(
+        [T.StructField(k, base.schema[k].dataType, True) for k in keys]
+        + [T.StructField("n", T.LongType(), False)]
+        + [T.StructField(name, T.DoubleType(), True) for name in positions])
+    result = [(*(g if keys else ()), v["n"], *[float(v[name]) for name in positions])
+              for g, v in out_rows.items()]
+    return spark.createDataFrame(result, schema)
+
+
 def _pick_schema(ordered: DataFrame, keys: Sequence[str]) -> str:
     cols = [f"`{k}` {ordered.schema[k].dataType.simpleString()}" for k in keys]
     return ", ".join(cols + ["pos long", "v double"])
