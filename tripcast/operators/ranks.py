@@ -175,57 +175,72 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
         T.StructField("_tid", T.IntegerType(), False), T.StructField("_lo", T.DoubleType(), False),
         T.StructField("_hi", T.DoubleType(), False)])
 
-    def in_brackets(ids):
-        rows = [(*targets[i]["g"], i, targets[i]["lo"], targets[i]["hi"]) for i in ids]
-        brackets = spark.createDataFrame(rows, bracket_schema)
-        # The bracket table has one row per wanted rank: small by construction.
-        joined = base.join(F.broadcast(brackets), gcols)
+    def brackets_of(ids):
+        # Brackets of one group are identical or disjoint (they come from the
+        # same bucket grid), so counting per distinct bracket sends each value
+        # to at most one bracket.
+        ids_by_bracket: dict[tuple, list[int]] = {}
+        for i in ids:
+            ids_by_bracket.setdefault((targets[i]["g"], targets[i]["lo"], targets[i]["hi"]), []).append(i)
+        return list(ids_by_bracket.items())
+
+    def in_brackets(brackets):
+        rows = [(*g, b, lo, hi) for b, ((g, lo, hi), _) in enumerate(brackets)]
+        table = spark.createDataFrame(rows, bracket_schema)
+        # One row per distinct bracket: small by construction.
+        joined = base.join(F.broadcast(table), gcols)
         return joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
 
     for _ in range(max_rounds):
         active = [i for i, t in targets.items() if i not in values and t["rows"] > list_limit]
         if not active:
             break
+        brackets = brackets_of(active)
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
         bucket = F.least(F.floor((F.col("_x") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-        counts = (in_brackets(active).groupBy("_tid", bucket.alias("_b"))
+        counts = (in_brackets(brackets).groupBy("_tid", bucket.alias("_b"))
                   .agg(F.count(F.lit(1)).alias("c"), F.min("_x").alias("mn"), F.max("_x").alias("mx"))
                   .collect())
-        by_target: dict[int, list] = {}
+        by_bracket: dict[int, list] = {}
         for r in counts:
-            by_target.setdefault(r["_tid"], []).append((r["_b"], r["c"], r["mn"], r["mx"]))
-        for t_id in active:
-            t = targets[t_id]
-            need = t["rank"] - t["below"]
-            seen = 0
-            for _, c, mn, mx in sorted(by_target.get(t_id, [])):
-                if seen + c >= need:
-                    t.update(below=t["below"] + seen, lo=float(mn), hi=float(mx), rows=int(c))
-                    if mn == mx:
-                        values[t_id] = float(mn)
-                    break
-                seen += c
+            by_bracket.setdefault(r["_tid"], []).append((r["_b"], r["c"], r["mn"], r["mx"]))
+        for b, (_, ids) in enumerate(brackets):
+            hist = sorted(by_bracket.get(b, []))
+            for t_id in ids:
+                t = targets[t_id]
+                need = t["rank"] - t["below"]
+                seen = 0
+                for _, c, mn, mx in hist:
+                    if seen + c >= need:
+                        t.update(below=t["below"] + seen, lo=float(mn), hi=float(mx), rows=int(c))
+                        if mn == mx:
+                            values[t_id] = float(mn)
+                        break
+                    seen += c
 
     listed = [i for i, t in targets.items() if i not in values and t["rows"] <= list_limit]
     if listed:
         # Each listed bracket holds at most ``list_limit`` rows, so its
         # distinct values are a short list.
-        rows = (in_brackets(listed).groupBy("_tid", "_x").agg(F.count(F.lit(1)).alias("c"))
+        brackets = brackets_of(listed)
+        rows = (in_brackets(brackets).groupBy("_tid", "_x").agg(F.count(F.lit(1)).alias("c"))
                 .collect())
-        by_target = {}
+        by_bracket = {}
         for r in rows:
-            by_target.setdefault(r["_tid"], []).append((r["_x"], r["c"]))
-        for t_id in listed:
-            t = targets[t_id]
-            need, seen = t["rank"] - t["below"], 0
-            for x, c in sorted(by_target[t_id]):
-                seen += c
-                if seen >= need:
-                    values[t_id] = float(x)
-                    break
+            by_bracket.setdefault(r["_tid"], []).append((r["_x"], r["c"]))
+        for b, (_, ids) in enumerate(brackets):
+            ordered_values = sorted(by_bracket.get(b, []))
+            for t_id in ids:
+                t = targets[t_id]
+                need, seen = t["rank"] - t["below"], 0
+                for x, c in ordered_values:
+                    seen += c
+                    if seen >= need:
+                        values[t_id] = float(x)
+                        break
     for t_id, t in targets.items():
         if t_id not in values:
-            subset = in_brackets([t_id]).select("_x")
+            subset = in_brackets(brackets_of([t_id])).select("_x")
             got = order_statistics_by_sort(subset, [], "_x", {"v": lambda n, k=t["rank"] - t["below"]: float(k)})
             values[t_id] = float(got.first()["v"])
 
