@@ -71,9 +71,9 @@ def summary_numeric_approx(df: DataFrame, columns: Sequence[str], accuracy: int
 def level_counts(df: DataFrame, factors: dict[str, Column]) -> DataFrame:
     """Rows per (factor, level) for several categorical columns at once.
 
-    Returns factor, level (text), sort_key (the level's natural order: a
-    number for numeric factors, the text itself otherwise) and n.  Level
-    tables are small: one row per distinct level, whatever the row count.
+    Returns factor, raw (the level as found; null counts the missing rows)
+    and n.  The partial counts combine map-side, so a level holding most rows
+    still shuffles one row per task, and the result has one row per level.
     """
     structs = [F.struct(F.lit(name).alias("factor"), col.alias("raw")) for name, col in factors.items()]
     long = df.select(F.inline(F.array(*structs)))
@@ -90,8 +90,8 @@ def top_levels(counts: DataFrame, factors: Sequence[str], max_shown: int = 7,
     frequency, with '(Other)' and then "NA's" last.
 
     Each factor's top levels come from ``orderBy(...).limit(k)``, which Spark
-    runs as a per-partition top-k merged on the driver, so a factor with
-    very many distinct levels never lands in one task.
+    runs as a per-partition top-k whose k-row partial results are merged, so
+    a factor with very many distinct levels is never gathered in one task.
     """
     order_key = F.col("raw").cast("double") if numeric else F.col("raw")
     present = counts.where(F.col("raw").isNotNull())
