@@ -160,3 +160,27 @@ def test_versioned_output_replaces_without_deleting(spark, tmp_path):
     second = versioned.write_version(spark, spark.range(5), out)
     assert spark.read.parquet(versioned.current_path(spark, out)).count() == 5
     assert os.path.isdir(first.replace("file:", "")) and os.path.isdir(second.replace("file:", ""))
+
+
+def test_uncommitted_version_is_not_read(spark, tmp_path):
+    from tripcast.sources import versioned
+    out = str(tmp_path / "v")
+    versioned.write_version(spark, spark.range(3), out)
+    # a run that stopped after writing its data but before committing it
+    spark.range(7).write.parquet(versioned.version_path(out, versioned.new_version()))
+    assert spark.read.parquet(versioned.current_path(spark, out)).count() == 3
+
+
+def test_command_line_ingest_and_train(spark, sf001, tmp_path):
+    from tripcast.__main__ import main
+    from tripcast.plans import model_jobs
+    out = str(tmp_path / "ingest")
+    main(["ingest", "--lines", f"{sf001}/trip_lines.parquet", "--out", out])
+    assert csv_lines.read_ingested_trips(spark, out).count() == csv_lines.parse_lines(
+        spark.read.parquet(f"{sf001}/trip_lines.parquet")).count()
+    models_out = str(tmp_path / "models")
+    main(["train", "--data", sf001, "--out", models_out])
+    scored = str(tmp_path / "scored")
+    main(["score", "--data", sf001, "--model", models_out, "--out", scored])
+    assert spark.read.parquet(scored).count() > 0
+    assert model_jobs.load_saved_model(spark, models_out, "labelled") is not None
