@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,11 +143,18 @@ def ordered_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def alphabetical_codes(df: DataFrame, column: str, code: str = "code") -> DataFrame:
     """Each distinct non-null text with its 1-based rank in code-point order
-    among the values present, and its row count (a factor's integer codes)."""
-    counts = (df.where(F.col(column).isNotNull())
-                .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
-    w = Window.orderBy(F.col(column))
-    return counts.select(column, F.dense_rank().over(w).cast("int").alias(code), "n")
+    among the values present, and its row count (a factor's integer codes).
+
+    The order comes from a fitted ``StringIndexer`` (alphabetical), whose
+    label list has one entry per distinct value of the factor.
+    """
+    present = df.where(F.col(column).isNotNull())
+    indexer = StringIndexer(inputCol=column, outputCol=f"{column}_index",
+                            stringOrderType="alphabetAsc").fit(present)
+    labels = [(label, i + 1) for i, label in enumerate(indexer.labelsArray[0])]
+    codes = df.sparkSession.createDataFrame(labels, f"`{column}` string, `{code}` int")
+    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(F.broadcast(codes), column).select(column, code, "n")
 
 
 # ---- histograms -------------------------------------------------------------
