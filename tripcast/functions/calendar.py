@@ -47,22 +47,27 @@ def duration_minutes(seconds: str | Column) -> Column:
 
 
 def month(ts: str | Column) -> Column:
+    """Month of the year, 1-12."""
     return F.month(_c(ts)).cast("int")
 
 
 def day_of_month(ts: str | Column) -> Column:
+    """Day of the month, 1-31."""
     return F.dayofmonth(_c(ts)).cast("int")
 
 
 def day_of_year(ts: str | Column) -> Column:
+    """Day of the year, 1-366."""
     return F.dayofyear(_c(ts)).cast("int")
 
 
 def hour(ts: str | Column) -> Column:
+    """Hour of the day, 0-23."""
     return F.hour(_c(ts)).cast("int")
 
 
 def minute(ts: str | Column) -> Column:
+    """Minute of the hour, 0-59."""
     return F.minute(_c(ts)).cast("int")
 
 

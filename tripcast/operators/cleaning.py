@@ -46,10 +46,12 @@ def nonzero_coordinates(columns=COORDINATES) -> Column:
 
 
 def any_zero_or_null_coordinate(columns=COORDINATES) -> Column:
+    """Any of the four coordinates missing or 0."""
     return ~nonzero_coordinates(columns)
 
 
 def trip_duration(pickup: str = PICKUP, dropoff: str = DROPOFF) -> Column:
+    """Dropoff minus pickup of the raw records, in whole seconds."""
     return cal.duration_seconds(pickup, dropoff)
 
 

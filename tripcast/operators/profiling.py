@@ -290,6 +290,7 @@ def welch_from_moments(moments: DataFrame) -> DataFrame:
 
 
 def sample_moments(x: Column, prefix: str) -> list[Column]:
+    """Count, mean and sample variance of one sample, suffixed by ``prefix``."""
     return [F.count(x).alias(f"n{prefix}"), F.avg(x).alias(f"mean{prefix}"),
             F.var_samp(x).alias(f"var{prefix}")]
 

@@ -55,10 +55,12 @@ def type7(p: float) -> PositionRule:
 
 
 def tukey_lower_hinge(n: int) -> float:
+    """Position of the lower Tukey hinge among n sorted values."""
     return math.floor((n + 3) / 2) / 2.0
 
 
 def tukey_upper_hinge(n: int) -> float:
+    """Position of the upper Tukey hinge among n sorted values."""
     return n + 1 - tukey_lower_hinge(n)
 
 

@@ -76,6 +76,7 @@ def full_sides(spark: SparkSession, data_dir: str,
 
 
 def training_sets(spark: SparkSession, data_dir: str, sides: DataFrame) -> dict[str, DataFrame]:
+    """The two training sets by model name: labelled trips and the train side."""
     return {
         LABELLED: cleaning.prepare_labelled(tables.labelled_trips(spark, data_dir)),
         FULL: sides.where(F.col("split") == "train"),
@@ -174,6 +175,7 @@ def unlabelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unlabelled_with(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Prepared unlabelled trips scored by a saved model, written and read back."""
     model = PipelineModel.load(model_path)
     prepared = cleaning.prepare_unlabelled(tables.unlabelled_trips(spark, data_dir))
     out = fresh_dir(spark, "unlabelled-predictions")
@@ -194,23 +196,28 @@ def holdout_metrics_swapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' holdout predictions side by side per trip, paired by key."""
     return evaluation.paired_predictions(holdout_scores(spark, data_dir))
 
 
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density grid of full against labelled predictions within 0-2000 s."""
     pairs = evaluation.paired_predictions(holdout_scores(spark, data_dir))
     return evaluation.density_grid(pairs, "prediction_full", "prediction_labelled")
 
 
 def prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of actual and predicted holdout durations per model."""
     return evaluation.prediction_summaries(holdout_scores(spark, data_dir))
 
 
 def prediction_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of each model's holdout predictions."""
     return profiling.boxplot_stats(holdout_scores(spark, data_dir), ["model"], "prediction")
 
 
 def prediction_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch tests of the two models' predictions and of their exported labels."""
     return evaluation.prediction_t_tests(holdout_scores(spark, data_dir))
 
 

@@ -162,10 +162,12 @@ def prepared_full_sides(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def write_full_sides(prepared: DataFrame, out_dir: str) -> None:
+    """Write both sides in one pass, one folder per side (``split=train`` / ``split=holdout``)."""
     prepared.write.mode("errorifexists").partitionBy("split").parquet(out_dir)
 
 
 def read_full_sides(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read both written sides back with the prepared columns and ``split``."""
     df = spark.read.parquet(out_dir)
     return df.select(*cleaning.PREPARED_COLUMNS, "split")
 
@@ -183,12 +185,14 @@ def prepared_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- filters ------------------------------------------------------------------
 
 def nonzero_coordinate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose four coordinates are present and non-zero (copies kept)."""
     trips = tables.trip_records(spark, data_dir)
     return cleaning.filter_nonzero_coords(trips).select(
         "trip_id", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 
 
 def nonzero_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose pickup and dropoff differ, with their duration; negatives stay."""
     trips = tables.trip_records(spark, data_dir)
     return cleaning.filter_nonzero_duration(trips).select(
         "trip_id", cleaning.trip_duration().alias("trip_duration"))
@@ -196,6 +200,7 @@ def nonzero_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_duration_trips(spark: SparkSession, data_dir: str,
                           cap: int = cleaning.DURATION_CAP_SECONDS) -> DataFrame:
+    """Trips with duration strictly under the cap (one hour by default)."""
     trips = tables.trip_records(spark, data_dir)
     return cleaning.filter_duration_cap(trips, cap).select(
         "trip_id", cleaning.trip_duration().alias("trip_duration"))
@@ -208,6 +213,7 @@ def _per_trip(trips: DataFrame) -> DataFrame:
 
 def duration_bands(spark: SparkSession, data_dir: str,
                    threshold: int = cleaning.DURATION_CAP_SECONDS) -> DataFrame:
+    """Each trip tagged short or long against the threshold (neither at it exactly)."""
     trips = tables.trip_records(spark, data_dir)
     d = cleaning.trip_duration()
     out = trips.select("trip_id", d.alias("trip_duration")).dropDuplicates(["trip_id"])
@@ -217,12 +223,14 @@ def duration_bands(spark: SparkSession, data_dir: str,
 # ---- scalar functions ---------------------------------------------------------------
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's duration in whole seconds (zero and negative kept)."""
     trips = tables.trip_records(spark, data_dir)
     return trips.select("trip_id", cleaning.trip_duration().alias("trip_duration")) \
         .dropDuplicates(["trip_id"])
 
 
 def trip_duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's duration in whole minutes, truncated toward zero."""
     trips = tables.trip_records(spark, data_dir)
     return trips.select(
         "trip_id", cal.duration_minutes(cleaning.trip_duration()).alias("trip_duration_min")) \
@@ -230,6 +238,7 @@ def trip_duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup and dropoff as whole seconds since the epoch (UTC wall clock)."""
     trips = tables.trip_records(spark, data_dir)
     return trips.select(
         "trip_id",
@@ -238,6 +247,7 @@ def epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar part of each trip's pickup used by the preparations."""
     trips = tables.trip_records(spark, data_dir)
     ts = cleaning.PICKUP
     return trips.select(
@@ -267,32 +277,40 @@ def weekday_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip records per meter vendor (null is a vendor of its own)."""
     return counting.group_count(tables.trip_records(spark, data_dir), "VendorID")
 
 
 def distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct meter vendors present (null included when present)."""
     return counting.distinct_values(tables.trip_records(spark, data_dir), "VendorID")
 
 
 def trip_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the trip records (copies counted) and distinct trip ids."""
     return counting.row_count(tables.trip_records(spark, data_dir))
 
 
 def trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored columns of the trip records with position and type."""
     return counting.schema_rows(spark, tables.trip_records(spark, data_dir))
 
 
 def trips_via_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip records registered as ``trips`` and read back with SQL text."""
     return counting.sql_over_view(spark, tables.trip_records(spark, data_dir))
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each cleaning rule, plus repeated copies."""
     return cleaning.trip_quality_report(tables.trip_records(spark, data_dir))
 
 
 def labelled_duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled trips whose recorded duration disagrees with the timestamps."""
     return cleaning.labelled_duration_check(tables.labelled_trips(spark, data_dir))
 
 
 def labelled_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows failing each check that matters for training."""
     return cleaning.labelled_quality_report(tables.labelled_trips(spark, data_dir))

@@ -11,6 +11,7 @@ UNLABELLED_TRIPS = "unlabelled_trips"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of one stored table under the data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -20,16 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip records from the monthly trip files."""
     return read_table(spark, data_dir, TRIP_RECORDS)
 
 
 def trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV text of trip files, one row per physical line."""
     return read_table(spark, data_dir, TRIP_LINES)
 
 
 def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a recorded duration (the training label)."""
     return read_table(spark, data_dir, LABELLED_TRIPS)
 
 
 def unlabelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips to be scored (no dropoff time or duration)."""
     return read_table(spark, data_dir, UNLABELLED_TRIPS)

@@ -20,10 +20,12 @@ COMMITS = "_commits"
 
 
 def new_version() -> str:
+    """A fresh version id that sorts after earlier ones."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def version_path(out: str, version: str) -> str:
+    """Folder of one version of an output."""
     return f"{out.rstrip('/')}/version={version}"
 
 
@@ -34,6 +36,7 @@ def commit(spark: SparkSession, out: str, version: str) -> None:
 
 
 def current_version(spark: SparkSession, out: str) -> str | None:
+    """Newest committed version id, or None when nothing is committed."""
     try:
         row = spark.read.parquet(f"{out.rstrip('/')}/{COMMITS}").agg(F.max("version")).first()
     except AnalysisException:
@@ -42,6 +45,7 @@ def current_version(spark: SparkSession, out: str) -> str | None:
 
 
 def current_path(spark: SparkSession, out: str) -> str:
+    """Folder of the newest committed version."""
     version = current_version(spark, out)
     if version is None:
         raise FileNotFoundError(f"no committed output under {out}")

@@ -123,12 +123,15 @@ def read_quarantined(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_prepared(spark: SparkSession, out: str) -> DataFrame:
+    """Both sides appended by the preparation stream."""
     return spark.read.parquet(out).select(*cleaning.PREPARED_COLUMNS, "split")
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest published weekday counts."""
     return spark.read.parquet(versioned.current_path(spark, out)).select("pickup_dow", "n")
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
+    """Predictions appended by the scoring stream."""
     return spark.read.parquet(out).select("id", "prediction")
