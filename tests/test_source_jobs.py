@@ -184,3 +184,13 @@ def test_command_line_ingest_and_train(spark, sf001, tmp_path):
     main(["score", "--data", sf001, "--model", models_out, "--out", scored])
     assert spark.read.parquet(scored).count() > 0
     assert model_jobs.load_saved_model(spark, models_out, "labelled") is not None
+
+
+def test_ingesting_no_lines_reads_back_empty(spark, tmp_path):
+    empty = spark.createDataFrame([], "source_file string, line_no long, line string")
+    src = str(tmp_path / "lines")
+    empty.write.parquet(src)
+    out = str(tmp_path / "out")
+    csv_lines.ingest_lines(spark, src, out)
+    assert csv_lines.read_ingested_trips(spark, out).count() == 0
+    assert csv_lines.read_quarantine(spark, out).count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast.functions import calendar as cal
 from tripcast.functions.split import split_bucket, split_side
@@ -166,9 +167,23 @@ def write_full_sides(prepared: DataFrame, out_dir: str) -> None:
     prepared.write.mode("errorifexists").partitionBy("split").parquet(out_dir)
 
 
+PREPARED_SIDES_SCHEMA = T.StructType([
+    T.StructField("trip_id", T.LongType()),
+    T.StructField(cleaning.PICKUP, T.TimestampNTZType()),
+    T.StructField(cleaning.DROPOFF, T.TimestampNTZType()),
+    T.StructField("passenger_count", T.IntegerType()),
+    *[T.StructField(c, T.DoubleType()) for c in cleaning.COORDINATES],
+    *[T.StructField(c, T.IntegerType()) for c in ("pickup_month", "pickup_day", "pickup_hour", "pickup_minute")],
+    T.StructField("pickup_dow", T.StringType()),
+    T.StructField("trip_duration", T.LongType()),
+    T.StructField("split", T.StringType()),
+])
+
+
 def read_full_sides(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read both written sides back with the prepared columns and ``split``."""
-    df = spark.read.parquet(out_dir)
+    """Read both written sides back with the prepared columns and ``split``
+    (explicit schema: no footer inference, and an empty side reads as empty)."""
+    df = spark.read.schema(PREPARED_SIDES_SCHEMA).parquet(out_dir)
     return df.select(*cleaning.PREPARED_COLUMNS, "split")
 
 

@@ -182,13 +182,21 @@ def ingest_lines(spark: SparkSession, lines_path: str, out_path: str) -> None:
     versioned.write_version(spark, outcome_rows(lines), out_path, partition_by=["outcome"])
 
 
+OUTCOME_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(n, t) for n, t in RAW_CSV_FIELDS]
+    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("outcome", T.StringType())])
+
+
 def read_outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
     """One outcome of a folder laid out by outcome.
 
-    Filtering on the partition column prunes to one sub-folder, and an
-    outcome with no rows (no sub-folder written) reads as empty.
+    The schema is given, so nothing is inferred from file footers and an
+    empty result reads as empty; filtering on the partition column prunes to
+    one sub-folder.
     """
-    return spark.read.parquet(folder).where(F.col("outcome") == outcome)
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(folder).where(F.col("outcome") == outcome)
 
 
 def read_ingested_trips(spark: SparkSession, out_path: str) -> DataFrame:
