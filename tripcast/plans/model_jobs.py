@@ -9,6 +9,8 @@ comparison reports that as it is.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,15 +92,20 @@ def train_and_save(spark: SparkSession, data_dir: str, sides: DataFrame,
     replaces earlier saves for every reader, and nothing is deleted.
     Returns the saved paths by model name."""
     root = model_dir or fresh_dir(spark, "duration-models")
-    paths = {}
-    for name, train in training_sets(spark, data_dir, sides).items():
+
+    def fit_and_save(item):
+        name, train = item
         model = models.fit_duration_model(train)
         version = versioned.new_version()
         path = versioned.version_path(f"{root}/{name}", version)
         model.write().save(path)
         versioned.commit(spark, f"{root}/{name}", version)
-        paths[name] = path
-    return paths
+        return name, path
+
+    # The two fits are independent; submitting them from two threads lets
+    # their Spark jobs share the executors instead of running back to back.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return dict(pool.map(fit_and_save, training_sets(spark, data_dir, sides).items()))
 
 
 def load_saved_model(spark: SparkSession, model_dir: str, name: str) -> PipelineModel:
