@@ -1,6 +1,7 @@
 """Command line: run the main jobs with explicit input and output locations.
 
     python -m tripcast ingest  --lines <trip_lines table> --out <folder>
+    python -m tripcast ingest  --files <folder of raw CSV files> --out <folder>
     python -m tripcast prepare --data <tables folder> --out <folder>
     python -m tripcast train   --data <tables folder> --out <folder>
     python -m tripcast score   --data <tables folder> --model <folder> --out <folder>
@@ -19,7 +20,7 @@ from pyspark.sql import SparkSession
 from tripcast.operators import cleaning, models
 from tripcast.plans import model_jobs, trip_jobs
 from tripcast.session import RECOMMENDED_CONF, ensure_shared_dir
-from tripcast.sources import csv_lines, tables
+from tripcast.sources import csv_lines, raw_files, tables
 
 
 def _session(master: str | None) -> SparkSession:
@@ -38,7 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     sub = parser.add_subparsers(dest="command", required=True)
     ingest = sub.add_parser("ingest", help="parse raw trip lines into typed trips + quarantine")
-    ingest.add_argument("--lines", required=True)
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="table of (source_file, line_no, line)")
+    source.add_argument("--files", help="folder of raw trip CSV files")
     ingest.add_argument("--out", required=True)
     prepare = sub.add_parser("prepare", help="final cleaning into train and holdout tables")
     prepare.add_argument("--data", required=True)
@@ -53,8 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = _session(args.master)
-    if args.command == "ingest":
+    if args.command == "ingest" and args.lines:
         csv_lines.ingest_lines(spark, args.lines, args.out)
+    elif args.command == "ingest":
+        csv_lines.ingest_line_frame(spark, raw_files.read_numbered_lines(spark, args.files), args.out)
     elif args.command == "prepare":
         trip_jobs.write_full_sides(cleaning.prepare_full(tables.trip_records(spark, args.data)), args.out)
     elif args.command == "train":

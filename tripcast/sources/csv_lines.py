@@ -179,6 +179,11 @@ def ingest_lines(spark: SparkSession, lines_path: str, out_path: str) -> None:
     earlier output is deleted.  The schema is fixed; nothing is inferred.
     """
     lines = spark.read.parquet(lines_path).select("source_file", "line_no", "line")
+    ingest_line_frame(spark, lines, out_path)
+
+
+def ingest_line_frame(spark: SparkSession, lines: DataFrame, out_path: str) -> None:
+    """``ingest_lines`` for lines already at hand, e.g. numbered from raw files."""
     versioned.write_version(spark, outcome_rows(lines), out_path, partition_by=["outcome"])
 
 
