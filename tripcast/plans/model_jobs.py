@@ -153,13 +153,16 @@ def export_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     paths = train_and_save(spark, data_dir, sides)
     holdout = sides.where(F.col("split") == "holdout")
     root = out_dir or fresh_dir(spark, "holdout-predictions")
-    exports = {}
-    for name, path in paths.items():
+
+    def score_and_export(item):
+        name, path = item
         scored = models.predict(PipelineModel.load(path), holdout, keep=["trip_id", "trip_duration"])
         target = f"{root}/{name}"
         csv_files.write_single_csv(scored, target)
-        exports[name] = target
-    return exports
+        return name, target
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return dict(pool.map(score_and_export, paths.items()))
 
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
