@@ -234,3 +234,21 @@ def test_analysis_sample_matches_reference_sql(spark, sf01):
     from tripcast.plans import source_jobs
     assert_same_rows(spark_rows(source_jobs.analysis_sample(spark, sf01)),
                      duckdb_rows(sf01, source_jobs.ANALYSIS_SAMPLE_SQL))
+
+
+def test_ridge_stops_after_ten_iterations(spark, sf001):
+    rows = MJ.ridge_ten_iterations(spark, sf001).collect()
+    assert {r.model for r in rows} == {"full", "labelled"}
+    for name in ("full", "labelled"):
+        mine = [r for r in rows if r.model == name]
+        assert len(mine) == 35 and {r.slot for r in mine} == set(range(-1, 34))
+        assert all(1 <= r.iterations <= 10 and math.isfinite(r.final_objective) for r in mine)
+        assert all(math.isfinite(r.coefficient) for r in mine)
+
+
+def test_prediction_report_has_every_section(spark, sf01):
+    rows = MJ.prediction_report(spark, sf01).collect()
+    sections = {r.section for r in rows}
+    assert sections == {"summary", "boxplot", "t_test", "density"}
+    tests = {(r.subject, r.item): r.value for r in rows if r.section == "t_test"}
+    assert tests[("trip_duration", "t")] == 0.0
