@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import byte_bpe, embedding_dedup, lm_scoring, shingle_join, token_counts
+from tripcast.llm import (byte_bpe, decontamination, embedding_dedup, language_id, license_scan, lm_scoring,
+                          shingle_join, token_counts, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,34 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all documents whose five-word shingles are 0.8 similar or more."""
     return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's url by host and path rules."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), allow=["com/", "www.example.com/en/"],
+                                 block=["example.com/en/", "net/es/", "net/fr/"])
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, remainder(5) != 0, _tokenizer("piece_bpe_32k.model"))
+    return found.select("doc_id", (remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a third of them are held out of training."""
+    found = toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"),
+                                    remainder(3) != 1)
+    return found.select("doc_id", (remainder(3) == 1).alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that repeats a benchmark item, word for word or edited, with the item."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
