@@ -123,11 +123,10 @@ def _ngram_counts(training: DataFrame, vocabulary: Vocabulary, total: int, share
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(often.sum(), width, np.int64)), pa.array(keys[often])], names=["width", "key"])
 
-    def least(width: int) -> float:
-        return share * total
-
     if not strong.any():
         return {2: {}, 3: {}}
+    # A run is rare in most chunks only if chunks are large, so small partitions are read together.
+    training = training.coalesce(max(1, total // CHUNK))
     proposed = training.mapInArrow(propose, "width long, key long").groupBy("width", "key").agg(F.count("*"))
     proposed = proposed.select("width", "key").toArrow()
     widths, keys = np.asarray(proposed["width"]), np.asarray(proposed["key"])
@@ -146,7 +145,7 @@ def _ngram_counts(training: DataFrame, vocabulary: Vocabulary, total: int, share
                  pa.array(sums[width][1:][some])], names=["width", "key", "n"])
 
     counted = (training.mapInArrow(count, "width long, key long, n long").groupBy("width", "key")
-               .agg(F.sum("n").alias("n")).where(F.col("n") >= least(2)).toArrow().to_pylist())
+               .agg(F.sum("n").alias("n")).where(F.col("n") >= share * total).toArrow().to_pylist())
     return {w: {r["key"]: r["n"] for r in counted if r["width"] == w} for w in (2, 3)}
 
 
