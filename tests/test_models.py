@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from row_helpers import assert_same_rows, duckdb_rows, spark_rows
 from tripcast.functions.student_t import two_sided_p
 from tripcast.operators import cleaning, evaluation, models
 from tripcast.plans import model_jobs as MJ

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from row_helpers import assert_same_rows, duckdb_rows, spark_rows
 from tripcast.operators import profiling, ranks
 from tripcast.plans import profile_jobs as P
 

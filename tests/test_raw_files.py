@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, spark_rows
+from row_helpers import assert_same_rows, spark_rows
 from tripcast.sources import csv_lines, raw_files
 
 

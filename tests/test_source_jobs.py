@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from row_helpers import assert_same_rows, duckdb_rows, spark_rows
 from tripcast.plans import source_jobs as S
 from tripcast.plans import trip_jobs as J
 from tripcast.sources import csv_files, csv_lines

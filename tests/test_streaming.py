@@ -3,7 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from row_helpers import assert_same_rows, spark_rows
 from tripcast.operators import cleaning, counting
 from tripcast.plans import model_jobs
 from tripcast.sources import csv_lines, tables

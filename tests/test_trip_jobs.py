@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from row_helpers import assert_same_rows, duckdb_rows, spark_rows
 from tripcast.functions import calendar as cal
 from tripcast.functions.split import split_bucket, with_split
 from tripcast.operators import cleaning

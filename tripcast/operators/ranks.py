@@ -131,7 +131,7 @@ def order_statistics_by_sort(df: DataFrame, keys: Sequence[str], value: str,
 
 def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
                      positions: dict[str, PositionRule], buckets: int = 1024,
-                     list_limit: int = 100_000, max_rounds: int = 24) -> DataFrame:
+                     list_limit: int = 1024, max_rounds: int = 24) -> DataFrame:
     """Interpolated order statistics of ``value`` per group of ``keys``.
 
     ``positions`` maps an output column to a rule giving a 1-based fractional
@@ -190,7 +190,8 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
         rows = [(*g, b, lo, hi) for b, ((g, lo, hi), _) in enumerate(brackets)]
         table = spark.createDataFrame(rows, bracket_schema)
         # One row per distinct bracket: small by construction.
-        joined = base.join(F.broadcast(table), gcols)
+        same = [base[c].eqNullSafe(table[c]) for c in gcols]
+        joined = base.join(F.broadcast(table), same).select(base["_x"], "_tid", "_lo", "_hi")
         return joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
 
     for _ in range(max_rounds):

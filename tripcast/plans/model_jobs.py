@@ -66,15 +66,12 @@ FROM f CROSS JOIN sd"""
 
 def full_sides(spark: SparkSession, data_dir: str,
                holdout_share: float = DEFAULT_HOLDOUT_SHARE) -> DataFrame:
-    """Both sides of the final cleaning, written once and read back.
+    """Both sides of the final cleaning, told apart by ``split``.
 
-    Reading a side filters on the ``split`` partition column, so each pass
-    reads only its own folder.
+    A side is a function of the trip id, so each use reads the columns it needs
+    from the source again instead of from a copy of the whole cleaned table.
     """
-    out = fresh_dir(spark, "prepared-full")
-    trip_jobs.write_full_sides(
-        cleaning.prepare_full(tables.trip_records(spark, data_dir), holdout_share=holdout_share), out)
-    return trip_jobs.read_full_sides(spark, out)
+    return cleaning.prepare_full(tables.trip_records(spark, data_dir), holdout_share=holdout_share)
 
 
 def training_sets(spark: SparkSession, data_dir: str, sides: DataFrame) -> dict[str, DataFrame]:
@@ -86,8 +83,8 @@ def training_sets(spark: SparkSession, data_dir: str, sides: DataFrame) -> dict[
 
 
 def train_and_save(spark: SparkSession, data_dir: str, sides: DataFrame,
-                   model_dir: str | None = None) -> dict[str, str]:
-    """Fit the duration pipeline on both training sets and save each model as
+                   model_dir: str | None = None, names: tuple[str, ...] = (LABELLED, FULL)) -> dict[str, str]:
+    """Fit the duration pipeline on the named training sets and save each model as
     a new version under ``<model_dir>/<name>``; the newest committed version
     replaces earlier saves for every reader, and nothing is deleted.
     Returns the saved paths by model name."""
@@ -105,7 +102,8 @@ def train_and_save(spark: SparkSession, data_dir: str, sides: DataFrame,
     # The two fits are independent; submitting them from two threads lets
     # their Spark jobs share the executors instead of running back to back.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        return dict(pool.map(fit_and_save, training_sets(spark, data_dir, sides).items()))
+        sets = training_sets(spark, data_dir, sides)
+        return dict(pool.map(fit_and_save, [(name, sets[name]) for name in names]))
 
 
 def load_saved_model(spark: SparkSession, model_dir: str, name: str) -> PipelineModel:
@@ -173,15 +171,31 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def unlabelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_full_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
+    """Path of the newest saved full model under ``model_dir``; only without one is it trained."""
+    if model_dir and versioned.current_version(spark, f"{model_dir.rstrip('/')}/{FULL}"):
+        return versioned.current_path(spark, f"{model_dir.rstrip('/')}/{FULL}")
+    return train_and_save(spark, data_dir, full_sides(spark, data_dir), model_dir, names=(FULL,))[FULL]
+
+
+def unlabelled_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict durations of the unlabelled trips with the saved full model.
 
-    The model is loaded from its saved form, not refitted; predictions are
+    A model saved under ``model_dir`` is loaded, not refitted; predictions are
     written as a table and read back.
     """
-    sides = full_sides(spark, data_dir)
-    paths = train_and_save(spark, data_dir, sides)
-    return score_unlabelled_with(spark, data_dir, paths[FULL])
+    return score_unlabelled_with(spark, data_dir, saved_full_model(spark, data_dir, model_dir))
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str, name: str = FULL,
+                         holdout_share: float = DEFAULT_HOLDOUT_SHARE) -> DataFrame:
+    """Holdout error of a saved model, without training; the scored rows are exported as CSV."""
+    holdout = full_sides(spark, data_dir, holdout_share).where(F.col("split") == "holdout")
+    out = fresh_dir(spark, f"holdout-{name}")
+    scored = models.predict(PipelineModel.load(model_path), holdout, keep=["trip_id", "trip_duration"])
+    csv_files.write_single_csv(scored.select(*SCORED_SCHEMA.fieldNames()), out)
+    rows = csv_files.read_single_csv(spark, out, SCORED_SCHEMA).select(F.lit(name).alias("model"), "*")
+    return evaluation.regression_metrics(rows).select(*evaluation.METRIC_COLUMNS)
 
 
 def score_unlabelled_with(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:

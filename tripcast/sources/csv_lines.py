@@ -34,9 +34,9 @@ N_FIELDS = len(RAW_CSV_FIELDS)
 
 # Whole-field patterns, untrimmed: integers, plain decimals (no exponent, no
 # NaN/Infinity) and the one accepted time layout.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 KIND_HEADER, KIND_BLANK, KIND_MALFORMED, KIND_PARSED = "header", "blank", "malformed", "parsed"
 REASON_FIELD_COUNT, REASON_BAD_VALUE = "field_count", "bad_value"
@@ -45,7 +45,7 @@ OUTCOME_PARSED, OUTCOME_QUARANTINE = "parsed", "quarantine"
 
 
 # A field wholly inside double quotes (fields hold no commas once split).
-_QUOTED_FIELD = r'(^|,)"([^,]*)"(?=,|$)'
+_QUOTED_FIELD = r'(\A|,)"([^,]*)"(?=,|\z)'
 
 
 def _unquoted_fields(line: Column) -> Column:

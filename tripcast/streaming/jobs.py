@@ -102,8 +102,9 @@ def score_unlabelled_stream(spark: SparkSession, landing: str, model_path: str,
     return _start(writer, trigger_once, interval)
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an available-now query to drain its input; surface failures."""
+def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
+    """Wait for an available-now query to drain its input, however long it takes
+    unless a limit is given; surface failures."""
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()
