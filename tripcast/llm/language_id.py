@@ -27,7 +27,7 @@ from tripcast.llm.word_arrays import ALPHANUMERIC, Words, small_batches, split_w
 
 PART = 32            # bytes of a word scored together
 UNKNOWN = 1e-7       # probability of a byte that no piece covers
-BLOCK = 8_192        # words worked out side by side
+BLOCK = 4_096        # words worked out side by side
 UNDETERMINED = "und"
 
 LETTERS = ALPHANUMERIC.copy()
@@ -102,7 +102,7 @@ class PieceTable:
                 keys, _ = self.by_length[length]
                 where = np.searchsorted(keys, runs[:, length:])
                 where[where == len(keys)] = 0
-                found[length] = np.where(keys[where] == runs[:, length:], where, len(keys))
+                found[length] = np.where(keys[where] == runs[:, length:], where, len(keys)).astype(np.int32)
         for position in range(1, longest + 1):
             n = active[position]
             total = reached[position - 1, :n] * UNKNOWN
@@ -170,7 +170,7 @@ def identify_languages(docs: DataFrame, labelled: Column, model_path: str, per_l
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in small_batches(batches, "text", 8 << 20):
+        for batch in small_batches(batches, "text", 3 << 20):
             words = split_words(batch["text"], LETTERS)
             start, end, initial = word_parts(words)
             parts = Words(words.data, start, end, np.searchsorted(start, np.append(words.start, len(words.data))[words.first]))
@@ -179,7 +179,7 @@ def identify_languages(docs: DataFrame, labelled: Column, model_path: str, per_l
             best, clear = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
             some = parts.counts > 0
             if some.any():
-                sums = np.add.reduceat(known[which], parts.first[:-1][some], axis=0)
+                sums = np.column_stack([np.add.reduceat(column[which], parts.first[:-1][some]) for column in known.T])
                 mean = sums / parts.counts[some][:, None]
                 weight = np.exp(mean - mean.max(axis=1, keepdims=True))
                 best[some] = sums.argmax(axis=1)
