@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import byte_bpe, decontamination, language_id, shingle_join, toxicity
+from tripcast.llm.groups import settled
 from tripcast.session import fresh_dir
 
 CLEAREST_LANGUAGE = 0.5   # a text whose average word leaves the language more open is rejected
 TOXIC_FROM = 0.7
+BROADCAST_IDS = 1_000_000   # 8 MB of ids
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't among the rejected ones, which are far fewer."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose id isn't among the rejected ones.
+
+    As long as these are few, they are broadcast and no text is shuffled.
+    """
+    rejected = settled(rejected.select("doc_id").distinct())
+    if rejected.count() <= BROADCAST_IDS:
+        rejected = F.broadcast(rejected)
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
