@@ -24,6 +24,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.word_arrays import small_batches
+
 # How texts are split before pairs of bytes are merged; belongs to the published ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -66,7 +68,7 @@ def stitches(seams: list[tuple[set[int], set[int]]]) -> list[int]:
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks_path: str, keys: list[str]) -> Iterator[pa.RecordBatch]:
     encode = encoding(ranks_path).encode_to_numpy
-    for batch in batches:
+    for batch in small_batches(batches, "text", 1 << 20):
         ids = [encode(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() for text in batch["text"]]
         yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), pa.array(ids, pa.binary())], names=[*keys, "ids"])
 
@@ -133,7 +135,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; null ids stay null."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         join = encoding(ranks_path).decode_bytes
-        for batch in batches:
+        for batch in small_batches(batches, "ids", 1 << 20):
             texts = [None if ids is None else join(np.frombuffer(ids, "<u4").tolist()) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())],
                                              names=["doc_id", "ids", "decoded"])

@@ -85,7 +85,8 @@ def _seeds(docs: DataFrame, ids: np.ndarray, texts: pa.Array) -> Seeds | None:
     chance = sums[np.minimum(begin + SEED, words.first[item + 1])] - sums[begin]
     rarest = np.full(len(texts), np.inf)
     np.minimum.at(rarest, item, chance)
-    chosen = (chance <= np.log(CHANCE)) | (chance == rarest[item])
+    # In a small corpus no estimate gets that low, but then few meetings are to be expected.
+    chosen = (chance <= np.log(max(CHANCE, 1 / (counts[-1] + 1)))) | (chance == rarest[item])
     runs, item, place = runs[chosen], item[chosen], place[chosen]
     order = np.argsort(runs, kind="stable")
     seen = np.zeros(1 << max(16, int(len(runs)).bit_length() + 5), dtype=bool)

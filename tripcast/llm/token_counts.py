@@ -40,7 +40,7 @@ def units(text: str) -> list[str]:
     without its first space.  Runs of spaces stay with the word that they precede.
     """
     text = text.replace(SPACE, " ")
-    if "  " not in text:
+    if "  " not in text and not text.startswith(" "):
         return text.split(" ") if text else []
     return [part[1:] for part in re.findall(" +[^ ]*", " " + text)]
 
