@@ -67,7 +67,7 @@ class Lengths(dict):
 def frequent_lengths(docs: DataFrame, model_path: str, table_size: int, sample_rows: int) -> dict[str, int]:
     """The most frequent words of some texts with their token counts.
 
-    Only speed depends on which texts are looked at, so a bounded number will do.
+    Only speed depends on which texts are looked at, so about ``sample_rows`` will do.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +77,8 @@ def frequent_lengths(docs: DataFrame, model_path: str, table_size: int, sample_r
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
                                              names=["word", "n"])
 
-    top = (docs.select("text").limit(sample_rows).mapInArrow(count, "word string, n long")
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    top = (docs.select("text").sample(share, seed=1).mapInArrow(count, "word string, n long")
            .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(table_size))
     words = [r["word"] for r in top.collect()]
     return {w: len(ids) if w else 1 for w, ids in zip(words, tokenizer(model_path).encode(words))}
