@@ -132,14 +132,14 @@ def trip_quality_report(trips: DataFrame, cap: int = DURATION_CAP_SECONDS) -> Da
     """Rows failing each cleaning rule, counted independently, in one job.
 
     Rows sharing a trip_id are identical copies, so ``repeated_copy`` is rows
-    minus distinct trip_ids.  The distinct count shuffles only the 8-byte key,
-    pre-aggregated map-side, so a heavily copied trip collapses before the
-    exchange.
+    minus distinct trip_ids.  The distinct count is a subquery of its own: it
+    reads and shuffles only the 8-byte key, pre-aggregated map-side, so a
+    heavily copied trip collapses before the exchange.
     """
     d = trip_duration()
+    distinct_trips = trips.select("trip_id").distinct().agg(F.count("trip_id")).scalar()
     wide = trips.agg(
         F.count(F.lit(1)).alias("total"),
-        F.count_distinct("trip_id").alias("distinct_trips"),
         F.count_if(any_zero_or_null_coordinate()).alias("zero_or_null_coordinate"),
         F.count_if(d == 0).alias("same_pickup_dropoff"),
         F.count_if(d < 0).alias("negative_duration"),
@@ -147,7 +147,7 @@ def trip_quality_report(trips: DataFrame, cap: int = DURATION_CAP_SECONDS) -> Da
         F.count_if(F.col("passenger_count").isNull()).alias("null_passenger_count"),
         F.count_if(nonzero_coordinates() & (F.col(PICKUP) != F.col(DROPOFF))).alias("kept_initial"),
         F.count_if(nonzero_coordinates() & (F.col(PICKUP) != F.col(DROPOFF)) & (d < cap)).alias("kept_full"),
-    ).withColumn("repeated_copy", F.col("total") - F.col("distinct_trips"))
+    ).withColumn("repeated_copy", F.col("total") - distinct_trips)
     rules = ["total", "repeated_copy", "zero_or_null_coordinate", "same_pickup_dropoff",
              "negative_duration", "duration_3600_or_more", "null_passenger_count",
              "kept_initial", "kept_full"]

@@ -31,7 +31,7 @@ from tripcast.schemas import COORDINATES
 
 LABEL = "trip_duration"
 FEATURE_INPUTS = ["pickup_month", "pickup_hour", "passenger_count", *COORDINATES]
-ASSEMBLED_INPUTS = ["pickup_month_dummy", "pickup_hour_dummy", "passenger_count", *COORDINATES]
+ENCODED_INPUTS = ("pickup_month", "pickup_hour")
 RIDGE_PENALTY = 0.3
 RIDGE_MAX_ITER = 10
 
@@ -41,27 +41,31 @@ def complete_rows(df: DataFrame, columns: Sequence[str] = FEATURE_INPUTS) -> Dat
     return df.dropna(subset=list(columns))
 
 
-def feature_stages() -> list:
-    """Encoders, assembler and scaler shared by training and scoring."""
+def feature_stages(encoded: Sequence[str] = ENCODED_INPUTS) -> list:
+    """Encoders, assembler and scaler shared by training and scoring.
+
+    The ``encoded`` inputs become dummies, the other ones stay numbers.
+    """
+    dummies = [f"{c}_dummy" for c in encoded]
+    numbers = [c for c in FEATURE_INPUTS if c not in encoded]
     return [
-        OneHotEncoder(inputCols=["pickup_month", "pickup_hour"],
-                      outputCols=["pickup_month_dummy", "pickup_hour_dummy"],
-                      dropLast=True, handleInvalid="error"),
-        VectorAssembler(inputCols=ASSEMBLED_INPUTS, outputCol="features", handleInvalid="error"),
+        OneHotEncoder(inputCols=list(encoded), outputCols=dummies, dropLast=True, handleInvalid="error"),
+        VectorAssembler(inputCols=[*dummies, *numbers], outputCol="features", handleInvalid="error"),
         StandardScaler(inputCol="features", outputCol="scaled_features", withStd=True, withMean=False),
     ]
 
 
 def duration_pipeline(reg_param: float = RIDGE_PENALTY, max_iter: int = RIDGE_MAX_ITER,
-                      solver: str = "auto") -> Pipeline:
+                      solver: str = "auto", encoded: Sequence[str] = ENCODED_INPUTS) -> Pipeline:
     """The trip-duration pipeline: encode, assemble, scale, ridge regression."""
     lr = LinearRegression(featuresCol="scaled_features", labelCol=LABEL,
                           regParam=reg_param, maxIter=max_iter, solver=solver)
-    return Pipeline(stages=[*feature_stages(), lr])
+    return Pipeline(stages=[*feature_stages(encoded), lr])
 
 
 def fit_duration_model(train: DataFrame, reg_param: float = RIDGE_PENALTY,
-                       max_iter: int = RIDGE_MAX_ITER, solver: str = "auto") -> PipelineModel:
+                       max_iter: int = RIDGE_MAX_ITER, solver: str = "auto",
+                       encoded: Sequence[str] = ENCODED_INPUTS) -> PipelineModel:
     """Fit the pipeline on rows with complete inputs.
 
     The training set is kept at hand (memory, spilling to disk) for the
@@ -69,11 +73,42 @@ def fit_duration_model(train: DataFrame, reg_param: float = RIDGE_PENALTY,
     """
     rows = complete_rows(train).select(*FEATURE_INPUTS, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return duration_pipeline(reg_param, max_iter, solver).fit(rows)
+        return duration_pipeline(reg_param, max_iter, solver, encoded).fit(rows)
     finally:
         rows.unpersist()
 
 
+def penalty_errors(train: DataFrame, fold: str, penalties: Sequence[float]) -> list[tuple]:
+    """Cross-validated error of the ridge under each penalty.
+
+    Every fold is predicted by fits on the other folds; the dummies are sized on
+    all rows, so all fits have the same slots.  Returns per penalty the rows
+    predicted and their mean squared and mean absolute error, over all folds
+    together.  At least two folds must hold rows.
+    """
+    encoder, assembler, scaler, ridge = duration_pipeline().getStages()
+    rows = complete_rows(train)
+    slots = (Pipeline(stages=[encoder, assembler]).fit(rows).transform(rows)
+             .select(fold, "features", LABEL).persist(StorageLevel.MEMORY_AND_DISK))
+    parts = []
+    try:
+        for (held,) in slots.select(fold).distinct().collect():
+            others, own = slots.where(F.col(fold) != held), slots.where(F.col(fold) == held)
+            scale = scaler.fit(others)
+            own = scale.transform(own)
+            fits = ridge.fit(scale.transform(others), [{ridge.regParam: p} for p in penalties])
+            sums = [F.count(F.lit(1))]
+            for i, fit in enumerate(fits):
+                own = fit.setPredictionCol(f"p{i}").transform(own)
+                error = F.col(LABEL) - F.col(f"p{i}")
+                sums += [F.sum(error * error), F.sum(F.abs(error))]
+            parts.append(tuple(own.agg(*sums).first()))
+    finally:
+        slots.unpersist()
+    n, *errors = (sum(column) for column in zip(*parts))
+    return [(p, n, errors[2 * i] / n, errors[2 * i + 1] / n) for i, p in enumerate(penalties)]
+
+
 def raw_slot_coefficients(spark: SparkSession, model: PipelineModel, name: str) -> DataFrame:
     """Coefficients per raw feature slot (slot -1 is the intercept).
 
@@ -96,20 +131,26 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFra
 
 
 def encoded_dummies(train: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Month and hour dummy vectors as arrays, encoders fitted on ``train``."""
+    """Month and hour dummy vectors per key as arrays, encoders fitted on all rows of ``train``.
+
+    Rows with equal keys are copies; they are removed before vectors are made.
+    """
     enc = feature_stages()[0].fit(train)
-    out = enc.transform(train)
+    out = enc.transform(train.select(key, *ENCODED_INPUTS).dropDuplicates([key]))
     return out.select(key, vector_to_array("pickup_month_dummy").alias("pickup_month_dummy"),
                       vector_to_array("pickup_hour_dummy").alias("pickup_hour_dummy"))
 
 
 def assembled_features(train: DataFrame, key: str = "trip_id", scaled: bool = False) -> DataFrame:
-    """The assembled (or scaled) 34-slot vector of each training row, as an array."""
-    rows = complete_rows(train)
+    """The assembled (or scaled) 34-slot vector per key, as an array; fitted on all rows of ``train``.
+
+    Rows with equal keys are copies; they are removed before vectors are made.
+    """
+    rows = complete_rows(train).select(key, *FEATURE_INPUTS)
     stages = feature_stages() if scaled else feature_stages()[:2]
     model = Pipeline(stages=stages).fit(rows)
     col = "scaled_features" if scaled else "features"
-    return model.transform(rows).select(key, vector_to_array(col).alias(col))
+    return model.transform(rows.dropDuplicates([key])).select(key, vector_to_array(col).alias(col))
 
 
 # ---- ordinary least squares ------------------------------------------------------

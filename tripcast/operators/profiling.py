@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.student_t import critical_value_95_udf, two_sided_p_udf
 from tripcast.operators import ranks
+from tripcast.session import ensure_shared_dir
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_COLUMNS = ["column_name", "min", "q1", "median", "mean", "q3", "max", "nulls"]
@@ -93,7 +94,10 @@ def top_levels(counts: DataFrame, factors: Sequence[str], max_shown: int = 7,
     Each factor's top levels come from ``orderBy(...).limit(k)``, which Spark
     runs as a per-partition top-k whose k-row partial results are merged, so
     a factor with very many distinct levels is never gathered in one task.
+    The counts are checkpointed, because every factor and total reads them.
     """
+    ensure_shared_dir(counts.sparkSession)
+    counts = counts.checkpoint()
     order_key = F.col("raw").cast("double") if numeric else F.col("raw")
     present = counts.where(F.col("raw").isNotNull())
     stats = counts.groupBy("factor").agg(

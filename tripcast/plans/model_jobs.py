@@ -9,6 +9,7 @@ comparison reports that as it is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcast.functions.split import DEFAULT_HOLDOUT_SHARE
+from tripcast.functions.split import DEFAULT_HOLDOUT_SHARE, split_bucket
 from tripcast.operators import cleaning, evaluation, models, profiling
 from tripcast.plans import trip_jobs
 from tripcast.session import fresh_dir
-from tripcast.sources import csv_files, tables, versioned
+from tripcast.schemas import RAW_CSV_FIELDS
+from tripcast.sources import csv_files, csv_lines, tables, versioned
 
 FULL, LABELLED = "full", "labelled"
 MODEL_NAMES = (LABELLED, FULL)
@@ -82,6 +84,15 @@ def training_sets(spark: SparkSession, data_dir: str, sides: DataFrame) -> dict[
     }
 
 
+def save_model(spark: SparkSession, model: PipelineModel, out: str) -> str:
+    """Save a model as the newest version under ``out``; returns its path."""
+    version = versioned.new_version()
+    path = versioned.version_path(out, version)
+    model.write().save(path)
+    versioned.commit(spark, out, version)
+    return path
+
+
 def train_and_save(spark: SparkSession, data_dir: str, sides: DataFrame,
                    model_dir: str | None = None, names: tuple[str, ...] = (LABELLED, FULL)) -> dict[str, str]:
     """Fit the duration pipeline on the named training sets and save each model as
@@ -92,12 +103,7 @@ def train_and_save(spark: SparkSession, data_dir: str, sides: DataFrame,
 
     def fit_and_save(item):
         name, train = item
-        model = models.fit_duration_model(train)
-        version = versioned.new_version()
-        path = versioned.version_path(f"{root}/{name}", version)
-        model.write().save(path)
-        versioned.commit(spark, f"{root}/{name}", version)
-        return name, path
+        return name, save_model(spark, models.fit_duration_model(train), f"{root}/{name}")
 
     # The two fits are independent; submitting them from two threads lets
     # their Spark jobs share the executors instead of running back to back.
@@ -139,6 +145,39 @@ def ridge_ten_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+PENALTIES = (0.03, 0.3, 3.0, 30.0, 300.0)
+
+
+def cross_validated_penalties(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                              penalties: Sequence[float] = PENALTIES, folds: int = 3) -> DataFrame:
+    """Error of the full model under several ridge penalties, by cross-validation on
+    the train side; the model refitted with the best one is saved under
+    ``<model_dir>/full``.  Copies of a trip share a fold."""
+    train = _train_side(spark, data_dir)
+    found = models.penalty_errors(train.withColumn("fold", split_bucket("trip_id") % folds), "fold", penalties)
+    best = min(found, key=lambda row: (row[2], row[0]))[0]
+    root = model_dir or fresh_dir(spark, "duration-models")
+    save_model(spark, models.fit_duration_model(train, reg_param=best), f"{root}/{FULL}")
+    rows = [(float(p), n, mse, mse ** 0.5, mae) for p, n, mse, mae in found]
+    return spark.createDataFrame(rows, "penalty double, n long, mse double, rmse double, mae double")
+
+
+def passenger_encodings(spark: SparkSession, data_dir: str,
+                        holdout_share: float = DEFAULT_HOLDOUT_SHARE) -> DataFrame:
+    """Error of the full model with the passenger count as a number and as dummies, on
+    both sides.  A count in the holdout above the largest in training fails the job."""
+    sides = models.complete_rows(full_sides(spark, data_dir, holdout_share))
+    scored = []
+    for name, encoded in (("number", models.ENCODED_INPUTS), ("dummies", (*models.ENCODED_INPUTS, "passenger_count"))):
+        model = models.fit_duration_model(sides.where(F.col("split") == "train"), encoded=encoded)
+        scored.append(models.predict(model, sides, keep=["split", "trip_duration"])
+                      .withColumn("encoding", F.lit(name)))
+    keys = ["encoding", "split"]
+    found = evaluation.regression_metrics(scored[0].unionByName(scored[1]), by=keys)
+    every = spark.createDataFrame([(e, s) for e in ("number", "dummies") for s in ("train", "holdout")], keys)
+    return every.join(F.broadcast(found), keys, "left").fillna(0, ["n"])
+
+
 # ---- scoring ---------------------------------------------------------------------
 
 def export_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -207,6 +246,37 @@ def score_unlabelled_with(spark: SparkSession, data_dir: str, model_path: str) -
     return spark.read.parquet(out)
 
 
+EVALUATION_SCHEMA = ("parsed_rows long, prepared_rows long, train_rows long, holdout_rows long, "
+                     "mse double, rmse double, mae double, r2 double, explained_variance double")
+
+
+def duration_model_from_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              holdout_share: float = DEFAULT_HOLDOUT_SHARE) -> DataFrame:
+    """From raw CSV lines to a saved and evaluated duration model, in one run.
+
+    Writes new versions of the typed trips, the model and the holdout's actual and
+    predicted durations (CSV) under ``out_dir``; returns one row of counts and
+    errors.  A line's own text is its trip's id, so lines sent again share a side.
+    """
+    out = out_dir or fresh_dir(spark, "model-from-lines")
+    parsed = csv_lines.keep_kinds(csv_lines.classify_lines(tables.trip_lines(spark, data_dir)), (csv_lines.KIND_PARSED,),
+                                  [F.col("line").alias("trip_id"), *(name for name, _ in RAW_CSV_FIELDS)])
+    trips = spark.read.parquet(versioned.write_version(spark, parsed, f"{out}/trips"))
+    sides = cleaning.prepare_full(trips, holdout_share=holdout_share)
+    train = models.complete_rows(sides.where(F.col("split") == "train"))
+    model = models.fit_duration_model(train)
+    save_model(spark, model, f"{out}/model")
+
+    version = versioned.new_version()
+    export = versioned.version_path(f"{out}/holdout", version)
+    csv_files.write_single_csv(models.predict(model, sides.where(F.col("split") == "holdout"), keep=["trip_duration"]), export)
+    versioned.commit(spark, f"{out}/holdout", version)
+    scored = csv_files.read_single_csv(spark, export, T.StructType(SCORED_SCHEMA.fields[1:]))
+    found = evaluation.regression_metrics(scored, by=[]).first()
+    counts = trips.count(), sides.count(), train.count(), found["n"]
+    return spark.createDataFrame([(*counts, *found[1:])], EVALUATION_SCHEMA)
+
+
 # ---- evaluation and comparison ------------------------------------------------------
 
 def training_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,17 +347,17 @@ def _train_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_hour_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month and hour dummy vectors of the training trips, encoders fitted on them."""
-    return models.encoded_dummies(_train_side(spark, data_dir)).dropDuplicates(["trip_id"])
+    return models.encoded_dummies(_train_side(spark, data_dir))
 
 
 def assembled_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 34-slot model input of each training trip."""
-    return models.assembled_features(_train_side(spark, data_dir)).dropDuplicates(["trip_id"])
+    return models.assembled_features(_train_side(spark, data_dir))
 
 
 def scaled_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training inputs divided slot by slot by their sample deviation."""
-    return models.assembled_features(_train_side(spark, data_dir), scaled=True).dropDuplicates(["trip_id"])
+    return models.assembled_features(_train_side(spark, data_dir), scaled=True)
 
 
 # ---- feature selection by least squares ------------------------------------------------

@@ -15,7 +15,8 @@ from tripcast.functions.split import DEFAULT_HOLDOUT_SHARE, with_split
 from tripcast.operators import cleaning
 from tripcast.session import fresh_dir
 from tripcast.plans import trip_jobs
-from tripcast.sources import csv_files, csv_lines, tables
+from tripcast.schemas import TRIP_RECORD_SCHEMA
+from tripcast.sources import csv_files, csv_lines, tables, trip_store
 
 HEADER_LINE_COUNTS_SQL = """
 SELECT count(*) AS total_lines,
@@ -119,6 +120,23 @@ def exported_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_single_csv(spark, out, trips.schema)
 
 
+MONTHLY_TRIPS_SQL = f"""
+SELECT DISTINCT {", ".join(TRIP_RECORD_SCHEMA.fieldNames())},
+       year(tpep_pickup_datetime)::INT AS pickup_year, month(tpep_pickup_datetime)::INT AS pickup_month
+FROM trip_records"""
+
+
+def monthly_trips(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The trip records as a table by pickup month, one row per trip: the earlier
+    monthly files are stored first, then the newest one is added."""
+    trips = tables.trip_records(spark, data_dir)
+    newest = F.lit(trips.agg(F.max("source_file")).first()[0])
+    store = store or fresh_dir(spark, "trip-store")
+    trip_store.add_trips(spark, store, trips.where(F.col("source_file") < newest))
+    trip_store.add_trips(spark, store, trips.where(F.col("source_file") == newest))
+    return trip_store.read_trips(spark, store)
+
+
 def analysis_sample(spark: SparkSession, data_dir: str,
                     holdout_share: float = DEFAULT_HOLDOUT_SHARE) -> DataFrame:
     """Export the small holdout side of the uncapped preparation as one CSV file.

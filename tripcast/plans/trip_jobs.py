@@ -163,8 +163,14 @@ def prepared_full_sides(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def write_full_sides(prepared: DataFrame, out_dir: str) -> None:
-    """Write both sides in one pass, one folder per side (``split=train`` / ``split=holdout``)."""
+    """Write both sides in one pass, one folder per side (``split=train`` / ``split=holdout``).
+
+    A side without trips gets a table too, an empty one.
+    """
     prepared.write.mode("errorifexists").partitionBy("split").parquet(out_dir)
+    empty = prepared.sparkSession.createDataFrame([], T.StructType(PREPARED_SIDES_SCHEMA.fields[:-1]))
+    for side in ("train", "holdout"):
+        empty.write.mode("ignore").parquet(f"{out_dir}/split={side}")
 
 
 PREPARED_SIDES_SCHEMA = T.StructType([
@@ -221,11 +227,6 @@ def capped_duration_trips(spark: SparkSession, data_dir: str,
         "trip_id", cleaning.trip_duration().alias("trip_duration"))
 
 
-def _per_trip(trips: DataFrame) -> DataFrame:
-    """One row per trip_id: copies are identical, so any one row stands for them."""
-    return trips.dropDuplicates(["trip_id"])
-
-
 def duration_bands(spark: SparkSession, data_dir: str,
                    threshold: int = cleaning.DURATION_CAP_SECONDS) -> DataFrame:
     """Each trip tagged short or long against the threshold (neither at it exactly)."""
@@ -262,9 +263,12 @@ def epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every calendar part of each trip's pickup used by the preparations."""
-    trips = tables.trip_records(spark, data_dir)
+    """Every calendar part of each trip's pickup used by the preparations.
+
+    Copies are removed first, while a row is just an id and a time.
+    """
     ts = cleaning.PICKUP
+    trips = tables.trip_records(spark, data_dir).select("trip_id", ts).dropDuplicates(["trip_id"])
     return trips.select(
         "trip_id",
         cal.month(ts).alias("pickup_month"),
@@ -274,7 +278,7 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
         cal.minute(ts).alias("pickup_minute"),
         cal.weekday_name(ts).alias("pickup_dow_name"),
         cal.weekday_number(ts).alias("pickup_dow_number"),
-    ).dropDuplicates(["trip_id"])
+    )
 
 
 def trip_splits(spark: SparkSession, data_dir: str) -> DataFrame:
