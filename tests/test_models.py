@@ -7,9 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from row_helpers import assert_same_rows, duckdb_rows, spark_rows
+from tripcast.functions.split import split_bucket
 from tripcast.functions.student_t import two_sided_p
 from tripcast.operators import cleaning, evaluation, models
 from tripcast.plans import model_jobs as MJ
+from tripcast.plans import source_jobs
 from tripcast.plans import trip_jobs as J
 from tripcast.sources import tables
 
@@ -79,6 +81,59 @@ def test_holdout_scores_follow_coefficients(spark, sf01):
     assert sum(r.model == "full" for r in rows) == n_holdout
 
 
+def predicted(pdf, intercept, slots):
+    """Predictions from raw slot coefficients, with numpy."""
+    months = len(slots) - 5 - 23
+    X = np.column_stack([(pdf.pickup_month.values[:, None] == np.arange(months)).astype(float),
+                         (pdf.pickup_hour.values[:, None] == np.arange(23)).astype(float),
+                         pdf[["passenger_count", *COORDS]].values.astype(float)])
+    return intercept + X @ slots
+
+
+def test_predictions_on_a_large_holdout_follow_the_coefficients(spark, sf01):
+    sides = models.complete_rows(MJ.full_sides(spark, sf01, holdout_share=0.2))
+    model = models.fit_duration_model(sides.where("split = 'train'"))
+    coef = [r.coefficient for r in models.raw_slot_coefficients(spark, model, "m").orderBy("slot").collect()]
+    pdf = models.predict(model, sides.where("split = 'holdout'"),
+                         ["pickup_month", "pickup_hour", "passenger_count", *COORDS]).toPandas()
+    assert len(pdf) > 1000
+    np.testing.assert_allclose(pdf.prediction, predicted(pdf, coef[0], np.array(coef[1:])), rtol=1e-6, atol=1e-5)
+
+
+def test_cross_validated_errors_match_closed_form(spark, sf01, tmp_path):
+    got = {r.penalty: r for r in MJ.cross_validated_penalties(
+        spark, sf01, str(tmp_path), penalties=(0.3, 300.0), folds=2).collect()}
+    pdf = models.complete_rows(MJ._train_side(spark, sf01)).withColumn("fold", split_bucket("trip_id") % 2).toPandas()
+    for penalty, row in got.items():
+        errors = []
+        for fold in (0, 1):
+            own = pdf[pdf.fold == fold]
+            errors.append(own.trip_duration - predicted(own, *closed_form_ridge(pdf[pdf.fold != fold], penalty)))
+        errors = pd.concat(errors)
+        assert row.n == len(pdf) == len(errors)
+        assert math.isclose(row.mse, (errors ** 2).mean(), rel_tol=1e-6)
+        assert math.isclose(row.mae, errors.abs().mean(), rel_tol=1e-6)
+    best = min(got.values(), key=lambda r: r.mse).penalty
+    saved = models.raw_slot_coefficients(spark, MJ.load_saved_model(spark, str(tmp_path), "full"), "m")
+    assert math.isclose(saved.where("slot = -1").first().coefficient, closed_form_ridge(pdf, best)[0], rel_tol=1e-6)
+
+
+def test_passenger_dummies_fit_the_training_side_at_least_as_well(spark, sf01):
+    rows = {(r.encoding, r.split): r for r in MJ.passenger_encodings(spark, sf01, holdout_share=0.2).collect()}
+    assert len(rows) == 4
+    assert rows["dummies", "train"].mse < rows["number", "train"].mse
+    assert rows["dummies", "holdout"].n == rows["number", "holdout"].n > 1000
+    none = {(r.encoding, r.split): r for r in MJ.passenger_encodings(spark, sf01, holdout_share=0.0).collect()}
+    assert none["number", "holdout"].n == 0 and none["number", "holdout"].mse is None
+
+
+def test_model_from_raw_lines_counts_and_evaluates(spark, sf01, tmp_path):
+    row = MJ.duration_model_from_lines(spark, sf01, str(tmp_path), holdout_share=0.2).first()
+    assert row.parsed_rows == len(duckdb_rows(sf01, source_jobs.INGEST_SQL))
+    assert row.parsed_rows > row.prepared_rows >= row.train_rows + row.holdout_rows > 1000
+    assert row.holdout_rows > 200 and math.isclose(row.rmse, math.sqrt(row.mse))
+
+
 def test_unseen_month_fails_scoring(spark, sf01):
     sides = MJ.full_sides(spark, sf01)
     train = sides.where("split = 'train' AND pickup_month <= 5")
@@ -164,20 +219,34 @@ def test_exploratory_regression_matches_numpy(spark, sf01):
         assert math.isclose(got[t], ref["b"][i], rel_tol=1e-6), t
 
 
+def assert_matches_numpy(got, pdf, preds):
+    ref = numpy_ols(pdf, "trip_duration", preds)
+    for i, t in enumerate(["(Intercept)", *preds]):
+        assert math.isclose(got[t].estimate, ref["b"][i], rel_tol=1e-6), t
+        assert math.isclose(got[t].std_error, ref["se"][i], rel_tol=1e-5), t
+        assert math.isclose(got[t].r_squared, ref["r2"], rel_tol=1e-8)
+
+
 def test_feature_sets_nested(spark, sf01):
     rows = MJ.feature_set_comparison(spark, sf01).collect()
     sets = {}
     for r in rows:
         sets.setdefault(r.set, []).append(r.term)
     assert len(sets["ten"]) == 11 and len(sets["eight"]) == 9 and len(sets["seven"]) == 8
-    r2 = {r.set: r.r_squared for r in rows}
-    assert r2["ten"] >= r2["eight"] >= r2["seven"]
+    pdf = MJ._initial_with_codes(spark, sf01).toPandas()
+    for name, preds in MJ.FEATURE_SETS.items():
+        assert_matches_numpy({r.term: r for r in rows if r.set == name}, pdf, preds)
 
 
 def test_categorical_ols_uses_friday_baseline(spark, sf01):
-    terms = {r.term for r in MJ.categorical_weekday_ols(spark, sf01).collect()}
-    assert {"dow_Mon", "dow_Sat", "dow_Sun", "dow_Thu", "dow_Tue", "dow_Wed"} <= terms
-    assert "dow_Fri" not in terms and "passenger_count" not in terms
+    got = {r.term: r for r in MJ.categorical_weekday_ols(spark, sf01).collect()}
+    pdf = cleaning.prepare_initial(tables.trip_records(spark, sf01)).toPandas()
+    dummies = [f"dow_{d}" for d in ("Mon", "Sat", "Sun", "Thu", "Tue", "Wed")]
+    for d in dummies:
+        pdf[d] = (pdf.pickup_dow == d[4:]).astype(float)
+    preds = [*MJ.NUMERIC_PREDICTORS, *dummies]
+    assert set(got) == {"(Intercept)", *preds}
+    assert_matches_numpy(got, pdf, preds)
 
 
 def test_feature_vectors(spark, sf01):
@@ -212,7 +281,7 @@ def test_prediction_analysis_consistent(spark, sf01):
 def test_density_grid_edges(spark):
     df = spark.createDataFrame([(0.0, 2000.0), (99.9, 100.0), (2000.1, 5.0), (-0.1, 5.0)], "a double, b double")
     rows = sorted(spark_rows(evaluation.density_grid(df, "a", "b")))
-    assert rows == [(0, 0, 1), (0, 19, 1)] or rows == [(0, 1, 1), (0, 19, 1)]
+    assert rows == [(0, 1, 1), (0, 19, 1)]
 
 
 @pytest.mark.parametrize("job,sql", [
