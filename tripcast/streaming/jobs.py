@@ -81,8 +81,7 @@ def weekday_counts_stream(spark: SparkSession, landing: str, out: str, checkpoin
     counts = counting.group_count(cleaning.prepare_exploratory(trips), "pickup_dow")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}-{versioned.new_version()}"
-        versioned.write_version(spark, batch, out, version=version)
+        versioned.write_version(spark, batch, out)
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
                     .foreachBatch(publish))
