@@ -130,6 +130,13 @@ def test_language_model_base_score_and_probability_mass(docs, no_docs):
     assert lm_scoring.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_language_model_scores_rows_with_a_repeated_or_missing_id_one_by_one(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "a new c"), (None, "c"), (2, "a b c")]
+    found = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 2)
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in found.collect()) == [
+        (0, 2, 2), (0, 4, 3), (1, 3, 3), (1, 3, 3), (2, 4, 4)]
+
+
 def test_automaton_walk_gives_each_state_a_whole_distribution():
     counts = np.array([50, 30, 20])
     alone = np.log10(np.array([0.45, 0.3, 0.15]))   # the rest is left for unseen words
@@ -239,7 +246,7 @@ def test_edited_benchmark_passages_are_found(spark, no_docs):
     del edited[30]
     texts = [words(300) + items[0] + words(50), words(20) + edited, words(400), [], items[2]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(9, None)], "doc_id long, text string")
-    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(8, None), (7, "")], "item_id long, text string")
+    bench = spark.createDataFrame([(i if i < 4 else None, " ".join(t)) for i, t in enumerate(items)] + [(8, None), (7, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(docs, bench).collect()}
     assert set(found) == {(0, 0), (1, 1), (4, 2)} and found[0, 0] == found[4, 2] == 1 and 0.7 < found[1, 1] < 1
     assert decontamination.find_leaks(no_docs, bench).count() == decontamination.find_leaks(docs, bench.limit(0)).count() == 0

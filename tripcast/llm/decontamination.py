@@ -10,7 +10,7 @@ the run itself occurs: a passage that leaked into every text keeps its seeds.
 
 Edge cases: null and empty texts and items match nothing.  An item of fewer words
 than a seed is one seed.  An item with nothing but common words keeps its rarest
-seed.  Rows that share an id give one row per item, with the best score.
+seed.  Rows that share an id, or have none, give one row per item, with the best score.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class Seeds:
     item: np.ndarray
     place: np.ndarray
     items: list[np.ndarray]   # word hashes of each item
-    ids: np.ndarray
+    ids: pa.Array
     seen: np.ndarray          # which low bits of a hash occur at all
 
     def meetings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +66,7 @@ def _count(words: np.ndarray):
     return run
 
 
-def _seeds(docs: DataFrame, ids: np.ndarray, texts: pa.Array) -> Seeds | None:
+def _seeds(docs: DataFrame, ids: pa.Array, texts: pa.Array) -> Seeds | None:
     """Choose the seeds of some items by the frequency of their words in the corpus."""
     words = split_words(texts, ALPHANUMERIC)
     hashes = words.hashes()
@@ -143,7 +143,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         texts = chosen["text"].combine_chunks()
-        seeds = _seeds(docs.select("text"), np.asarray(chosen["item_id"]), texts) if len(texts) else None
+        seeds = _seeds(docs.select("text"), chosen["item_id"].combine_chunks(), texts) if len(texts) else None
         if seeds:
             leaks = _search(docs, seeds, threshold)
             found = leaks if found is None else found.unionByName(leaks)
@@ -178,7 +178,7 @@ def _search(docs: DataFrame, seeds: Seeds, threshold: float) -> DataFrame:
                 scores[rows] = align([seeds.items[item[r]] for r in rows], [hashes[begin[r]:end[r]] for r in rows])
             kept = scores >= threshold
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(text[kept])), pa.array(seeds.ids[item[kept]]), pa.array(scores[kept]),
+                [batch["doc_id"].take(pa.array(text[kept])), seeds.ids.take(pa.array(item[kept])), pa.array(scores[kept]),
                  pa.array(np.maximum(low[kept], 0))], names=["doc_id", "item_id", "score", "first_word"])
 
     return docs.mapInArrow(run, "doc_id long, item_id long, score double, first_word long")

@@ -14,8 +14,8 @@ Words end at ASCII white space, with A-Z lower-cased, and every text closes with
 an end token.  Words are told apart by 64-bit hashes.  The probability space is
 every training word plus one event "unseen word".
 
-Edge cases: a null text is an empty one (just the end token).  Rows that share an
-id count as one document whose figures add up.  With no training text every
+Edge cases: a null text is an empty one (just the end token).  Every row is scored
+by itself, also if rows share an id or have none.  With no training text every
 token has probability 1.
 """
 
@@ -270,14 +270,14 @@ def score_texts(docs: DataFrame, training: Column, word_share: float = 1e-6,
                 names=["doc_id", "n_tokens", "base", "walked", "rare"])
 
     walked = settled(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        walk, "doc_id long, n_tokens long, base double, walked double, rare array<long>"))
+        walk, "doc_id long, n_tokens long, base double, walked double, rare array<long>")
+        .withColumn("row", F.monotonically_increasing_id()))
     # Words too rare for the automaton get their counts by a join; none has more than a small share.
     known = F.col("n").isNotNull()
-    rare = (walked.select("doc_id", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("doc_id").agg(
+    rare = (walked.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare_base"), F.count_if(~known).alias("unseen"),
         F.sum(F.when(known, F.log10((F.col("n") - off) / total)).otherwise(unseen)).alias("rare_score")))
-    whole = walked.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "base", "walked")))
-    return whole.join(rare, "doc_id", "left").select(
+    return walked.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unseen", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0))
