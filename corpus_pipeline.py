@@ -4,6 +4,12 @@ Each stage takes ``(spark, docs, data_dir)``, works on all the documents that th
 stage before it kept, and returns those it keeps with their columns; the last one
 returns token ids.  :func:`run` writes every stage's result to the shared folder,
 so that a lost executor costs no more than the stage at hand.
+
+Edge cases: texts that are null, empty or without a letter have no language and go
+in the first stage.  Rows that share an id stay or go together, but of rows with the
+same id and text one is left by the search for copies.  A row without an id is
+judged by no stage and stays.  Without labels no text is toxic, without benchmark
+items none is leaked, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -49,7 +55,12 @@ def without_abuse(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, shingle_join.near_duplicates(docs).where(~F.col("kept")))
+    kept = _without(docs, shingle_join.near_duplicates(docs).where(~F.col("kept")))
+    repeated = settled(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
