@@ -100,6 +100,19 @@ def test_vectors_link_as_by_brute_force(spark):
     assert [found[i].n_links for i in range(241, 247)] == [0, 0, 0, 0, 1, 1]
 
 
+def test_rows_without_an_id_do_not_disturb_the_others(spark):
+    same = "one licence notice under the mit license for one and all people of the town"
+    docs = spark.createDataFrame([(None, same), (None, same), (5, same), (6, same)], "doc_id long, text string")
+    assert sorted(r.kept for r in shingle_join.near_duplicates(docs).collect() if r.doc_id) == [False, True]
+    assert [r.base_labels for r in license_scan.scan_licenses(docs).collect()] == ["mit"] * 4
+    vectors = spark.createDataFrame([(None, [1.0, 2.0]), (None, [5.0, -1.0]), (3, [1.0, 2.0]), (4, [1.0, 2.001])],
+                                    "vec_id long, embedding array<double>")
+    found = by_id(embedding_dedup.linked_vectors(vectors), "vec_id")
+    assert len(found) == 3 and found[4].component_id == 3
+    pages = spark.createDataFrame([(None, "http://a.com/x")], "page_id long, url string")
+    assert url_filter.judge_urls(pages, allow=["com/"], block=[]).first()["rule"] == "com/"
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     members = spark.range(100).selectExpr("id", "0L AS bucket", "1L AS copies")
 

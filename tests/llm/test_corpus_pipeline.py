@@ -31,7 +31,8 @@ def corpus(spark, tmp_path_factory):
     texts[303] = texts[3] + " finally"                                 # a near copy
     texts[304] = f"{prose(rng, ENGLISH, 30)} {items[1]} {prose(rng, ENGLISH, 30)}"
     texts |= {305: None, 306: "", 307: "12 345 !?", 308: prose(rng, ENGLISH, 30_000)}
-    rows = [(i, t, ("en", "de")[i % 2] if i < 200 else None, None, None) for i, t in texts.items()]
+    texts[None] = prose(rng, GERMAN, 60)                               # a row without an id
+    rows = [(i, t, ("en", "de")[i % 2] if i in range(200) else None, None, None) for i, t in texts.items()]
     rows.append(rows[7])                                               # a repeated row
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, None, int(i in toxic)) for i in range(200)] + [(None, 1, 1), (4, None, None)],
