@@ -17,13 +17,19 @@ def _col(spark, values, name="x", dtype="double"):
 
 def test_order_statistics_without_keys_and_constant_values(spark):
     df = _col(spark, [5.0] * 50 + [None])
-    row = ranks.order_statistics(df, [], "x", {"m": ranks.type7(0.5)}, list_limit=0).first()
+    row = ranks.order_statistics(df, [], "x", {"m": ranks.type7(0.5)}).first()
     assert (row.n, row.m) == (50, 5.0)
     row = ranks.order_statistics(_col(spark, [float(v) for v in range(1, 1001)]), [], "x",
-                                 {"q": ranks.type7(0.25)}, buckets=8, list_limit=3).first()
+                                 {"q": ranks.type7(0.25)}, buckets=8).first()
     assert row.q == 250.75
 
 
+def test_order_statistics_of_huge_tiny_and_infinite_values(spark):
+    values = [-math.inf, -math.inf, -1.7e308, -3.0, 0.0, 5e-324, 1e-323, 2.0, 1.7e308, math.inf]
+    rules = {f"r{i}": (lambda n, i=i: float(i + 1)) for i in range(len(values))}
+    assert list(ranks.order_statistics(_col(spark, values), [], "x", rules).first())[1:] == values
+
+
 def test_type7_quartiles_of_one_to_four(spark):
     out = profiling.summary_numeric(_col(spark, [1.0, 2.0, 3.0, 4.0, None]), ["x"]).first()
     assert (out.q1, out.median, out.q3, out.nulls) == (1.75, 2.5, 3.25, 1)
@@ -48,22 +54,11 @@ def _skewed_groups(spark):
     return spark.createDataFrame(rows, "g string, v double").repartition(5), rows
 
 
-@pytest.mark.parametrize("method", [
-    "listed", "refined", "refined_coarse", "sort_fallback", "sort"])
-def test_order_statistics_match_numpy_with_skew_and_ties(spark, method):
+@pytest.mark.parametrize("buckets", [1024, 16, 2])
+def test_order_statistics_match_numpy_with_skew_and_ties(spark, buckets):
     df, rows = _skewed_groups(spark)
     probs = {"p10": 0.1, "q1": 0.25, "med": 0.5, "p99": 0.99}
-    rules = {k: ranks.type7(p) for k, p in probs.items()}
-    if method == "listed":
-        out = ranks.order_statistics(df, ["g"], "v", rules)
-    elif method == "refined":
-        out = ranks.order_statistics(df, ["g"], "v", rules, buckets=16, list_limit=5)
-    elif method == "refined_coarse":
-        out = ranks.order_statistics(df, ["g"], "v", rules, buckets=2, list_limit=0)
-    elif method == "sort_fallback":
-        out = ranks.order_statistics(df, ["g"], "v", rules, list_limit=0, max_rounds=0)
-    else:
-        out = ranks.order_statistics_by_sort(df, ["g"], "v", rules)
+    out = ranks.order_statistics(df, ["g"], "v", {k: ranks.type7(p) for k, p in probs.items()}, buckets=buckets)
     got = {r.g: r for r in out.collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     for g, part in pdf.groupby("g"):

@@ -47,13 +47,12 @@ def test_line_kinds_match_brute_force(spark, lines):
 @given(st.lists(st.one_of(st.integers(-50, 50).map(float),
                           st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False)),
                 min_size=1, max_size=60),
-       st.sampled_from([(1024, 100_000), (4, 3), (2, 0)]))
-def test_order_statistics_match_numpy(spark, values, tuning):
-    buckets, list_limit = tuning
+       st.sampled_from([1024, 16]))
+def test_order_statistics_match_numpy(spark, values, buckets):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = {"a": 0.0, "b": 0.1, "c": 0.5, "d": 0.9, "e": 1.0}
     row = ranks.order_statistics(df, [], "x", {k: ranks.type7(p) for k, p in probs.items()},
-                                 buckets=buckets, list_limit=list_limit).first()
+                                 buckets=buckets).first()
     assert row.n == len(values)
     for k, p in probs.items():
         want = float(np.percentile(np.array(values), p * 100))

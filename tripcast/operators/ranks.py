@@ -1,37 +1,22 @@
 """Exact order statistics (quantiles, hinges) without gathering a group.
 
 Spark's exact ``percentile`` merges every distinct value of a group in one
-task, which does not hold for a billion distinct coordinates.  Two exact,
-distributed methods live here.
-
-``order_statistics`` (the default) narrows every wanted rank by histogram
-refinement: one aggregation gives each group's count, minimum and maximum;
-then each round scans the values once, keeps those inside each wanted rank's
-current bracket (a broadcast table of brackets, one row per wanted rank),
-and counts them in equal-width buckets with their minimum and maximum.  The
-bucket holding the rank becomes the next, much narrower bracket, and the
-exact count below it is carried along.  A bracket is resolved when its
-minimum equals its maximum, or when it holds few enough rows to list its
-distinct values.  Each round shuffles at most ``buckets`` rows per wanted
-rank and partition (map-side combined), never the data itself, and a value
-repeated a billion times is one bucket.
-
-``order_statistics_by_sort`` ranks by a distributed sort instead:
-
-1. collapse to ``(key, value, cnt)`` - a map-side combined aggregation, so a
-   value repeated a billion times is one row and cannot skew a task;
-2. range-partition and sort those rows by ``(key, value)``; every partition is
-   a contiguous slice of the global order and bounded in size;
-3. sum ``cnt`` per (partition, key): at most partitions + groups small rows,
-   from which the driver derives each slice's starting rank (the scheme Spark
-   uses for ``zipWithIndex``);
-4. one pass over the sorted slices keeps only the rows whose rank interval
-   contains a wanted position, and interpolates between neighbours.
-
-Only bounded tables reach the driver: group statistics, bucket counts (at
-most ``buckets`` per wanted rank), short value lists, per-partition totals
-and picked rows.  ``approx_quantiles`` is the one-pass alternative with a
-stated rank error.
+task, which does not hold for a billion distinct coordinates.
+``order_statistics`` narrows every wanted rank by histogram refinement instead:
+one aggregation gives each group's count, minimum and maximum; then each round
+scans the values once, keeps those inside each wanted rank's current bracket (a
+broadcast table of brackets, one row per wanted rank), and counts them in
+equal-width buckets with their minimum and maximum.  The bucket holding the rank
+becomes the next, much narrower bracket, and the exact count below it is carried
+along.  A bracket is resolved when its minimum equals its maximum.
+
+Each round shuffles at most ``buckets`` rows per wanted rank and partition
+(map-side combined), never the data itself, and a value repeated a billion times
+is one bucket.  A bracket's ends always fall into different buckets, so every
+round narrows it, and by a factor of ``buckets``: real data take a few rounds.
+
+Only bounded tables reach the driver: group statistics and bucket counts.
+``approx_quantiles`` is the one-pass alternative with a stated rank error.
 """
 
 from __future__ import annotations
@@ -39,8 +24,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,82 +47,17 @@ def tukey_upper_hinge(n: int) -> float:
     return n + 1 - tukey_lower_hinge(n)
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def order_statistics_by_sort(df: DataFrame, keys: Sequence[str], value: str,
-                             positions: dict[str, PositionRule]) -> DataFrame:
-    """``order_statistics`` by one distributed sort of the distinct values.
-
-    Costs a shuffle of every distinct (group, value) pair, so it serves as
-    the fallback for brackets that histogram refinement cannot narrow.
-    """
-    spark = df.sparkSession
-    keys = list(keys)
-    counted = (df.select(*keys, F.col(value).cast("double").alias("v"))
-                 .where(F.col("v").isNotNull() & ~F.isnan("v"))
-                 .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("cnt")))
-    n_parts = _shuffle_partitions(df)
-    ordered = (counted.repartitionByRange(n_parts, *keys, "v")
-                      .sortWithinPartitions(*keys, "v")
-                      .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        slices = (ordered.groupBy(F.spark_partition_id().alias("pid"), *keys)
-                         .agg(F.sum("cnt").alias("rows")).collect())
-        # Starting rank of every (partition, group) slice, and group sizes.
-        by_group: dict[tuple, list[tuple[int, int]]] = {}
-        for r in slices:
-            by_group.setdefault(tuple(r[k] for k in keys), []).append((r["pid"], r["rows"]))
-        offsets: dict[tuple, int] = {}
-        wanted: dict[tuple, list[int]] = {}
-        targets = []
-        for g, parts in by_group.items():
-            start = 0
-            for pid, rows in sorted(parts):
-                offsets[(pid, *g)] = start
-                start += rows
-            n = start
-            need = set()
-            for name, rule in positions.items():
-                pos = min(max(rule(n), 1.0), float(n))
-                lo, hi = math.floor(pos), math.ceil(pos)
-                need.update((lo, hi))
-                targets.append((*g, n, name, lo, hi, pos - lo))
-            wanted[g] = sorted(need)
-
-        # Only rows holding a wanted position leave the executors: at most two
-        # per (group, position), so this collect is bounded by the request.
-        picked = ordered.mapInPandas(
-            _picker(keys, offsets, wanted), schema=_pick_schema(ordered, keys)).collect()
-    finally:
-        ordered.unpersist()
-
-    at = {(tuple(r[k] for k in keys), r["pos"]): r["v"] for r in picked}
-    by_key: dict[tuple, dict] = {}
-    for *g, n, name, lo, hi, frac in targets:
-        g = tuple(g)
-        x_lo, x_hi = at[(g, lo)], at[(g, hi)]
-        row = by_key.setdefault(g, {"n": n})
-        row[name] = x_lo + frac * (x_hi - x_lo)
-    key_fields = [T.StructField(k, ordered.schema[k].dataType, True) for k in keys]
-    schema = T.StructType(key_fields + [T.StructField("n", T.LongType(), False)]
-                          + [T.StructField(name, T.DoubleType(), True) for name in positions])
-    rows = [(*g, v["n"], *[float(v[name]) for name in positions]) for g, v in by_key.items()]
-    return spark.createDataFrame(rows, schema)
-
-
 def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
-                     positions: dict[str, PositionRule], buckets: int = 1024,
-                     list_limit: int = 1024, max_rounds: int = 24) -> DataFrame:
+                     positions: dict[str, PositionRule], buckets: int = 1024) -> DataFrame:
     """Interpolated order statistics of ``value`` per group of ``keys``.
 
     ``positions`` maps an output column to a rule giving a 1-based fractional
     position from the group's non-null count n; the result is
     x[floor(pos)] + frac(pos) * (x[ceil(pos)] - x[floor(pos)]).  Returns one
     row per group having values: the keys, ``n`` and one double per position.
-    Nulls and NaN are left out; empty groups give no row.  Groups are expected
-    to be few (columns, models, vendors): their statistics meet on the driver.
+    Nulls and NaN are left out; empty groups give no row.  Infinite values count
+    as the smallest and largest.  Groups are expected to be few (columns, models,
+    vendors): their statistics meet on the driver.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -148,11 +66,14 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
     if not keys:
         base = base.withColumn("_group", F.lit(0))
     base = base.where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    stats = base.groupBy(*gcols).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"),
-                                     F.max("_x").alias("hi")).collect()
+    finite = F.when(F.abs("_x") < math.inf, F.col("_x"))
+    stats = base.groupBy(*gcols).agg(
+        F.count(F.lit(1)).alias("n"), F.min(finite).alias("lo"), F.max(finite).alias("hi"),
+        F.count_if(F.col("_x") == -math.inf).alias("lowest"), F.count(finite).alias("finite")).collect()
 
     # One target per distinct wanted rank of each group.
     targets: dict[int, dict] = {}
+    values: dict[int, float] = {}
     plan = []
     for row in stats:
         g = tuple(row[k] for k in gcols)
@@ -163,15 +84,16 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
             lo, hi = math.floor(pos), math.ceil(pos)
             for r in (lo, hi):
                 if r not in rank_ids:
-                    rank_ids[r] = len(targets)
-                    targets[rank_ids[r]] = {"g": g, "rank": r, "lo": float(row["lo"]),
-                                           "hi": float(row["hi"]), "below": 0, "rows": n}
+                    t_id = rank_ids[r] = len(targets)
+                    targets[t_id] = {"g": g, "rank": r, "lo": row["lo"], "hi": row["hi"], "below": row["lowest"]}
+                    if r <= row["lowest"]:
+                        values[t_id] = -math.inf
+                    elif r > row["lowest"] + row["finite"]:
+                        values[t_id] = math.inf
+                    elif row["lo"] == row["hi"]:
+                        values[t_id] = row["lo"]
             plan.append((g, n, name, rank_ids[lo], rank_ids[hi], pos - lo))
 
-    values: dict[int, float] = {}
-    for t_id, t in targets.items():
-        if t["lo"] == t["hi"]:
-            values[t_id] = t["lo"]
     key_fields = [T.StructField(k, base.schema[k].dataType, True) for k in gcols]
     bracket_schema = T.StructType(key_fields + [
         T.StructField("_tid", T.IntegerType(), False), T.StructField("_lo", T.DoubleType(), False),
@@ -194,13 +116,12 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
         joined = base.join(F.broadcast(table), same).select(base["_x"], "_tid", "_lo", "_hi")
         return joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
 
-    for _ in range(max_rounds):
-        active = [i for i, t in targets.items() if i not in values and t["rows"] > list_limit]
-        if not active:
-            break
+    while active := [i for i in targets if i not in values]:
         brackets = brackets_of(active)
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-        bucket = F.least(F.floor((F.col("_x") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        # Quarters keep the difference of two huge numbers finite; tiny ones would lose digits.
+        scale = F.when(F.greatest(F.abs("_lo"), F.abs("_hi")) > 1e300, 0.25).otherwise(1.0)
+        part = (F.col("_x") * scale - F.col("_lo") * scale) / (F.col("_hi") * scale - F.col("_lo") * scale)
+        bucket = F.least(F.floor(part * buckets), F.lit(buckets - 1)).cast("int")
         counts = (in_brackets(brackets).groupBy("_tid", bucket.alias("_b"))
                   .agg(F.count(F.lit(1)).alias("c"), F.min("_x").alias("mn"), F.max("_x").alias("mx"))
                   .collect())
@@ -215,42 +136,18 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
                 seen = 0
                 for _, c, mn, mx in hist:
                     if seen + c >= need:
-                        t.update(below=t["below"] + seen, lo=float(mn), hi=float(mx), rows=int(c))
+                        t.update(below=t["below"] + seen, lo=mn, hi=mx)
                         if mn == mx:
-                            values[t_id] = float(mn)
+                            values[t_id] = mn
                         break
                     seen += c
-
-    listed = [i for i, t in targets.items() if i not in values and t["rows"] <= list_limit]
-    if listed:
-        # Each listed bracket holds at most ``list_limit`` rows, so its
-        # distinct values are a short list.
-        brackets = brackets_of(listed)
-        rows = (in_brackets(brackets).groupBy("_tid", "_x").agg(F.count(F.lit(1)).alias("c"))
-                .collect())
-        by_bracket = {}
-        for r in rows:
-            by_bracket.setdefault(r["_tid"], []).append((r["_x"], r["c"]))
-        for b, (_, ids) in enumerate(brackets):
-            ordered_values = sorted(by_bracket.get(b, []))
-            for t_id in ids:
-                t = targets[t_id]
-                need, seen = t["rank"] - t["below"], 0
-                for x, c in ordered_values:
-                    seen += c
-                    if seen >= need:
-                        values[t_id] = float(x)
-                        break
-    for t_id, t in targets.items():
-        if t_id not in values:
-            subset = in_brackets(brackets_of([t_id])).select("_x")
-            got = order_statistics_by_sort(subset, [], "_x", {"v": lambda n, k=t["rank"] - t["below"]: float(k)})
-            values[t_id] = float(got.first()["v"])
+                else:
+                    raise RuntimeError(f"the values of {value} changed between two scans")
 
     out_rows: dict[tuple, dict] = {}
     for g, n, name, lo_id, hi_id, frac in plan:
         x_lo, x_hi = values[lo_id], values[hi_id]
-        out_rows.setdefault(g, {"n": n})[name] = x_lo + frac * (x_hi - x_lo)
+        out_rows.setdefault(g, {"n": n})[name] = x_lo if x_lo == x_hi or not frac else x_lo + frac * (x_hi - x_lo)
     schema = T.StructType(
         [T.StructField(k, base.schema[k].dataType, True) for k in keys]
         + [T.StructField("n", T.LongType(), False)]
@@ -260,44 +157,6 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
     return spark.createDataFrame(result, schema)
 
 
-def _pick_schema(ordered: DataFrame, keys: Sequence[str]) -> str:
-    cols = [f"`{k}` {ordered.schema[k].dataType.simpleString()}" for k in keys]
-    return ", ".join(cols + ["pos long", "v double"])
-
-
-def _picker(keys, offsets, wanted):
-    """Per sorted slice: emit (keys, position, value) for wanted positions only."""
-    keys = list(keys)
-
-    def pick(batches):
-        pid = TaskContext.get().partitionId()
-        running: dict[tuple, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            out = []
-            group_cols = [pdf[k] for k in keys]
-            for gkey, part in pdf.groupby(group_cols, sort=False, dropna=False) if keys else [((), pdf)]:
-                g = gkey if isinstance(gkey, tuple) else (gkey,)
-                g = tuple(None if (isinstance(x, float) and math.isnan(x)) else x for x in g)
-                base = offsets.get((pid, *g))
-                need = wanted.get(g)
-                if base is None or not need:
-                    continue
-                ends = part["cnt"].cumsum() + running.get(g, 0) + base
-                starts = ends - part["cnt"] + 1
-                running[g] = running.get(g, 0) + int(part["cnt"].sum())
-                for p in need:
-                    hit = (starts <= p) & (ends >= p)
-                    if hit.any():
-                        row = part[hit.values].iloc[0]
-                        out.append((*g, p, float(row["v"])))
-            if out:
-                yield pd.DataFrame(out, columns=[*keys, "pos", "v"])
-
-    return pick
-
-
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                      probs: dict[str, float], accuracy: int = 1000) -> DataFrame:
     """One-pass approximate quantiles per group, with ``count`` of values.
