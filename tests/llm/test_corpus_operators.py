@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,19 +131,40 @@ def test_components_of_a_chain_and_a_star(spark):
     assert all(found[i].root == 100 for i in range(101, 140)) and 0 not in found
 
 
-def test_language_model_base_score_and_probability_mass(docs, no_docs):
-    found = by_id(lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 1, ngram_share=1e-3))
+@pytest.mark.parametrize("chunk", [lm_scoring.CHUNK, 5_000])
+def test_language_model_equals_a_direct_count_of_all_runs(docs, no_docs, chunk):
+    found = by_id(lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 1, prior=3.0, chunk=chunk))
     tokens = [(t or "").encode().lower().split() + [b"\n"] for t in TEXTS]
-    train = [w for i, t in enumerate(tokens) if i % 3 != 1 for w in t]
-    count = {w: train.count(w) for w in {w for t in tokens for w in t}}
+    learnt = [t for i, t in enumerate(tokens) if i % 3 != 1]
+    train = [w for t in learnt for w in t]
+    runs = Counter(tuple(t[i:i + n]) for t in learnt for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    count = {w: runs[w,] for w in {w for t in tokens for w in t}}
     space = len(train) + len(set(train)) + 1
+    ones, twos = (sum(n == k for n in count.values()) for k in (1, 2))
+    off = min(max(ones / (ones + 2 * twos), 0.1), 0.9)
+
+    def chance(*run):
+        if len(run) == 1:
+            return (runs[run] - off if runs[run] else off * len(set(train))) / len(train)
+        return (runs[run] + 3 * chance(*run[1:])) / (runs[run[:-1]] + 3)
+
+    for context in ([], [b"one"], [b"one", b"two"], [b"word1", b"word2"], [b"new", b"word5"], [b"word5", b"new"]):
+        assert sum(chance(*context, w) for w in {*train, b"unseen"}) == pytest.approx(1)
     for i, words in enumerate(tokens):
         assert found[i].base_score == pytest.approx(sum(math.log10((count[w] + 1) / space) for w in words))
         assert found[i].n_tokens == len(words) and found[i].n_known == sum(count[w] > 0 for w in words)
         assert found[i].score < 0
+        assert found[i].score == pytest.approx(sum(math.log10(chance(*words[max(0, k - 2):k + 1])) for k in range(len(words))))
     assert lm_scoring.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_language_model_knows_rare_runs_in_a_large_corpus(spark):
+    rows = [(i, "all other texts say this " * 200) for i in range(400)] + [(900, "blue whale sings"), (901, "blue whale sings")]
+    rows += [(1000, "blue whale sings"), (1001, "sings whale blue")]
+    found = by_id(lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000))
+    assert found[1000].base_score == pytest.approx(found[1001].base_score) and found[1000].score > found[1001].score + 3
+
+
 def test_language_model_scores_rows_with_a_repeated_or_missing_id_one_by_one(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "a new c"), (None, "c"), (2, "a b c")]
     found = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 2)
@@ -150,18 +172,6 @@ def test_language_model_scores_rows_with_a_repeated_or_missing_id_one_by_one(spa
         (0, 2, 2), (0, 4, 3), (1, 3, 3), (1, 3, 3), (2, 4, 4)]
 
 
-def test_automaton_walk_gives_each_state_a_whole_distribution():
-    counts = np.array([50, 30, 20])
-    alone = np.log10(np.array([0.45, 0.3, 0.15]))   # the rest is left for unseen words
-    key = lambda *words: sum(w << lm_scoring.BITS * i for i, w in enumerate(reversed(words)))
-    model = lm_scoring.Automaton(alone, counts, {2: {key(0, 1): 20, key(1, 0): 12}, 3: {key(0, 1, 0): 9}})
-    for context in ([0], [1], [2], [0, 1], [1, 0]):
-        before = model.walk(context)
-        known = sum(10 ** (model.walk([*context, w]) - before) for w in range(3))
-        unseen = 0.1 * 10 ** (model.walk([*context, -1]) - before)
-        assert known + unseen == pytest.approx(1)
-
-
 def test_languages_are_told_apart_and_odd_texts_are_undetermined(spark, no_docs):
     english = "the people of the town went to the market with their children and friends"
     german = "die leute aus der stadt gingen mit ihren kindern und freunden auf den markt"

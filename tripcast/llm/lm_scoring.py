@@ -1,17 +1,16 @@
-"""Log-probabilities of texts under a backed-off n-gram model.
+"""Log-probabilities of texts under a backed-off model of one to three words.
 
-The model is an automaton.  Its states are contexts (runs of words seen often
-enough), an arc carries the smoothed log-probability of a next word, and a state
-without an arc for a word fails over to its shorter context at a cost.  One walk
-from left to right, carrying the state, adds up a text's log-probability.
-
-What each task must hold is bounded at any corpus size: a word or n-gram enters
-the automaton when its share of all training tokens reaches a minimum, so there
-are at most one over that share.  Single words are never dropped: the counts of
-all rarer words stay distributed and meet the texts in a join.
+A run of words seen in training raises the probability of its last word after the
+others; a run never seen costs a failure, and the shorter run decides.  The model
+has every run of the training texts, however rare, so nothing about it fits in one
+place.  Texts are dealt into chunks and runs into shelves by their hash.  Each chunk
+asks each shelf once for the counts of all its runs there, and adds its own to them.
+Chunks and shelves grow in number with the input, not in size, and a frequent run
+is one entry per chunk.
 
 Words end at ASCII white space, with A-Z lower-cased, and every text closes with
-an end token.  Words are told apart by 64-bit hashes.  The probability space is
+an end token.  Runs are told apart by 58-bit hashes,
+which take about five bytes each on the way.  The probability space is
 every training word plus one event "unseen word".
 
 Edge cases: a null text is an empty one (just the end token).  Every row is scored
@@ -21,22 +20,18 @@ token has probability 1.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.groups import settled
-from tripcast.llm.word_arrays import NOT_SPACE, small_batches, split_words
+from tripcast.llm.word_arrays import NOT_SPACE, mix, small_batches, split_words
 
 END = np.uint64(0x656E64)   # stands for the end of a text among the word hashes
-BITS = 20                   # a word in the automaton is numbered within 20 bits
-CHUNK = 4_000_000           # tokens counted together before counts are passed on
-DISCOUNT = 0.75             # taken off the count of each n-gram of two words or more
+CHUNK = 8 << 20             # bytes of text looked up together
+WIDTH = 3                   # words in the longest run
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,241 +40,109 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _in_chunks(batches: Iterator[pa.RecordBatch], numbered=None) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for batch in small_batches(batches, "text"):
-        tokens, _ = _tokens(batch["text"])
-        held.append(tokens if numbered is None else numbered(tokens))
-        size += len(tokens)
-        if size >= CHUNK:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if held:
-        yield np.concatenate(held)
-
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text", CHUNK):
+        keys, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
-def _pairs(values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                      names=["key", "n"])
 
+def _runs(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of a chunk, sorted; which of them ends at each token; how many words precede it.
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _in_chunks(batches):
-        yield _pairs(*np.unique(tokens, return_counts=True))
-
-
-@dataclass
-class Vocabulary:
-    """Words common enough to be numbered: sorted hashes and their counts."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's number, or -1."""
-        if not len(self.hashes):
-            return np.full(len(tokens), -1)
-        at = np.searchsorted(self.hashes, tokens)
-        at[at == len(self.hashes)] = 0
-        return np.where(self.hashes[at] == tokens, at, -1)
-
-
-def _ngrams(numbers: np.ndarray, end: int, width: int) -> np.ndarray:
-    """Keys of all runs of ``width`` numbered words within a text, the end included."""
-    n = len(numbers) - width + 1
-    if n <= 0:
-        return np.empty(0, dtype=np.int64)
-    keys, valid = np.zeros(n, dtype=np.int64), np.ones(n, dtype=bool)
-    for k in range(width):
-        part = numbers[k:n + k]
-        keys = (keys << BITS) | part
-        valid &= part >= 0
-        if k < width - 1:
-            valid &= part != end
-    return keys[valid]
-
-
-def _ngram_counts(training: DataFrame, vocabulary: Vocabulary, total: int, share: float) -> dict[int, dict[int, int]]:
-    """Exact counts of the runs of two and three words whose share is large enough.
-
-    A run with that share of all tokens has it in at least one chunk of them.  The
-    first pass lists the runs that reach it in some chunk; the second counts them.
+    The second array has a row per width.  Where a text is too short for a width, the row
+    repeats the shorter run.
     """
-    spark = training.sparkSession
-    strong = vocabulary.counts >= share * total
-    end = int(vocabulary.numbers(np.array([END]))[0])
-    shared = spark.sparkContext.broadcast((vocabulary, strong))
-
-    def numbered(tokens: np.ndarray) -> np.ndarray:
-        words, often = shared.value
-        numbers = words.numbers(tokens)
-        return np.where((numbers >= 0) & often[numbers], numbers, -1)
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers in _in_chunks(batches, numbered):
-            for width in (2, 3):
-                keys, counts = np.unique(_ngrams(numbers, end, width), return_counts=True)
-                often = counts >= share * len(numbers)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(often.sum(), width, np.int64)), pa.array(keys[often])], names=["width", "key"])
-
-    if not strong.any():
-        return {2: {}, 3: {}}
-    # A run is rare in most chunks only if chunks are large, so small partitions are read together.
-    training = training.coalesce(max(1, total // CHUNK))
-    proposed = training.mapInArrow(propose, "width long, key long").groupBy("width", "key").agg(F.count("*"))
-    proposed = proposed.select("width", "key").toArrow()
-    widths, keys = np.asarray(proposed["width"]), np.asarray(proposed["key"])
-    listed = spark.sparkContext.broadcast({w: np.sort(keys[widths == w]) for w in (2, 3)})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {w: np.zeros(len(k) + 1, dtype=np.int64) for w, k in listed.value.items()}
-        for numbers in _in_chunks(batches, numbered):
-            for width, wanted in listed.value.items():
-                found = Vocabulary(wanted, wanted).numbers(_ngrams(numbers, end, width))
-                sums[width] += np.bincount(found + 1, minlength=len(wanted) + 1)
-        for width, wanted in listed.value.items():
-            some = sums[width][1:] > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(some.sum(), width, np.int64)), pa.array(wanted[some]),
-                 pa.array(sums[width][1:][some])], names=["width", "key", "n"])
-
-    counted = (training.mapInArrow(count, "width long, key long, n long").groupBy("width", "key")
-               .agg(F.sum("n").alias("n")).where(F.col("n") >= share * total).toArrow().to_pylist())
-    return {w: {r["key"]: r["n"] for r in counted if r["width"] == w} for w in (2, 3)}
-
-
-class Automaton:
-    """States are context keys (0: none); arcs and failure costs are log10 values."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, ngrams: dict[int, dict[int, int]]):
-        self.words = words                 # log10 probability of each numbered word alone
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.fail: dict[int, tuple[float, int]] = {}
-        mask = (1 << BITS) - 1
-        for width in (2, 3):
-            following: dict[int, list[tuple[int, int]]] = {}
-            for key, n in ngrams[width].items():
-                following.setdefault(key >> BITS, []).append((key & mask, n))
-            for context, nexts in following.items():
-                seen = int(counts[context]) if width == 2 else ngrams[2][context]
-                # A state's key is its context's words, each plus one, so that 0 is the empty context.
-                state = context + 1 if width == 2 else ((context >> BITS) + 1 << BITS + 1) + (context & mask) + 1
-                shorter = 0 if width == 2 else (context & mask) + 1
-                kept = [(w, (n - DISCOUNT) / seen) for w, n in nexts]
-                below = sum(10 ** self.step(shorter, w)[0] for w, _ in kept)
-                left = max(1 - sum(p for _, p in kept), 1e-12)
-                self.fail[state] = (math.log10(left / max(1 - below, 1e-12)), shorter)
-                for w, p in kept:
-                    self.arcs[state << BITS | w] = (math.log10(p), 0)
-        # The next state is the longest context that has arcs of its own.
-        for arc in self.arcs:
-            state, w = arc >> BITS, arc & mask
-            last = state & ((1 << BITS + 1) - 1)
-            pair = (last << BITS + 1) + w + 1
-            target = pair if pair in self.fail else w + 1 if w + 1 in self.fail else 0
-            self.arcs[arc] = (self.arcs[arc][0], target)
-        self.alone = [w + 1 if w + 1 in self.fail else 0 for w in range(len(words))]
-        self.words = words.tolist()
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """Log10 probability of a numbered word in a state, and the next state."""
-        cost = 0.0
-        while state:
-            arc = self.arcs.get(state << BITS | word)
-            if arc:
-                return cost + arc[0], arc[1]
-            failed = self.fail.get(state)
-            if failed is None:
-                break
-            cost += failed[0]
-            state = failed[1]
-        return cost + float(self.words[word]), self.alone[word] if hasattr(self, "alone") else 0
-
-    def walk(self, numbers: list[int]) -> float:
-        """Add up a text; an unnumbered word (-1) adds only the cost of leaving its context."""
-        arcs, fail, words, alone = self.arcs, self.fail, self.words, self.alone
-        state, total = 0, 0.0
-        for w in numbers:
-            if state:
-                if w >= 0:
-                    arc = arcs.get(state << BITS | w)
-                    while arc is None and state:
-                        cost, state = fail[state]
-                        total += cost
-                        arc = arcs.get(state << BITS | w) if state else None
-                    if arc is not None:
-                        total += arc[0]
-                        state = arc[1]
-                        continue
-                else:
-                    while state:
-                        cost, state = fail[state]
-                        total += cost
-                    continue
-            if w >= 0:
-                total += words[w]
-                state = alone[w]
-        return total
-
-
-def score_texts(docs: DataFrame, training: Column, word_share: float = 1e-6,
-                ngram_share: float = 1e-5) -> DataFrame:
+    before = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    keys = [mix(tokens)]
+    for width in range(1, WIDTH):
+        longer = keys[-1].copy()
+        longer[1:] = mix(keys[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + tokens[1:])
+        keys.append(np.where(before >= width, longer, keys[-1]))
+    distinct, at = np.unique(np.concatenate(keys) >> np.uint64(6), return_inverse=True)
+    return distinct, at.reshape(WIDTH, -1), before
+
+
+def _shelf_edges(keys: np.ndarray, shelves: int) -> np.ndarray:
+    """Where each shelf's keys begin among sorted keys, and the end."""
+    shelf = (keys >> np.uint64(26)) * np.uint64(shelves) >> np.uint64(32)
+    return np.searchsorted(shelf, np.arange(shelves + 1, dtype=np.uint64))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values, all lowest bytes first: the high bytes of small values are runs of zeros, which compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def _own_counts(chunk: pa.Table, keys: np.ndarray, at: np.ndarray, before: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How often each run stands in the chunk's training texts."""
+    learn = np.repeat(chunk["learn"].to_numpy(), np.diff(first))
+    return sum(np.bincount(at[width][learn & (before >= width)], minlength=len(keys)) for width in range(WIDTH))
+
+
+def _ask(chunk: pa.Table, shelves: int) -> pa.Table:
+    """A chunk's runs and their counts in its training texts, one row per shelf."""
+    tokens, first = _tokens(chunk["text"].combine_chunks())
+    keys, at, before = _runs(tokens, first)
+    own = _own_counts(chunk, keys, at, before, first)
+    edges = _shelf_edges(keys, shelves).tolist()
+    spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    return pa.table({"shelf": pa.array([i for i, _, _ in spans], pa.int32()),
+                     "chunk": pa.array([chunk["chunk"][0].as_py()] * len(spans), pa.int32()),
+                     "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in spans], pa.binary()),
+                     "counts": pa.array([_pack(own[a:b]) for _, a, b in spans], pa.binary())})
+
+
+def _answer(shelf: pa.Table) -> pa.Table:
+    """Counts in all other chunks, in the order in which each chunk asked."""
+    keys = [np.cumsum(_unpack(k)) for k in shelf["keys"].to_pylist()]
+    counts = np.concatenate([_unpack(n) for n in shelf["counts"].to_pylist()])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.zeros(len(distinct), dtype=np.int64)
+    np.add.at(sums, at, counts)
+    answers = np.split(sums[at] - counts, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"chunk": shelf["chunk"], "shelf": shelf["shelf"],
+                     "counts": pa.array([_pack(a) for a in answers], pa.binary())})
+
+
+def score_texts(docs: DataFrame, training: Column, prior: float = 20.0, chunk: int = CHUNK) -> DataFrame:
     """Score every text with a model of the texts for which ``training`` holds.
 
-    ``docs`` needs ``doc_id`` and ``text``.  Returns per document ``doc_id``,
-    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (log10 probability under add-one single words) and ``score``
-    (log10 probability under the automaton).
+    ``docs`` needs ``doc_id`` and ``text``.  After a context seen n times, the
+    estimate from the shorter context weighs as much as ``prior`` further sightings.
+    Returns per document ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
+    training), ``train_tokens``, ``base_score`` (log10 probability under add-one
+    single words) and ``score`` (log10 probability under the model).
     """
-    if word_share * 2**BITS < 1:
-        raise ValueError(f"word_share must be at least {2.0**-BITS}")
-    spark = docs.sparkSession
-    learn = docs.where(training).select("text")
-    counts = settled(learn.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    total, types, ones, twos = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
-        F.count_if(F.col("n") == 2)).first()
-    common = counts.where(F.col("n") >= max(word_share * total, 1)).toArrow()
-    hashes, n = np.asarray(common["key"]).view(np.uint64), np.asarray(common["n"])
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], n[order])
-
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
+    words = docs.where("learn").select("text").mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    total, types, ones, twos = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     # Discount of single words, by how many were seen once and twice; unseen words share it.
     off = min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else 0.5
-    unseen = math.log10(off * types / total) if total else 0.0
-    alone = np.log10((vocabulary.counts - off) / max(total, 1)) if total else np.empty(0)
-    automaton = Automaton(alone, vocabulary.counts, _ngram_counts(learn, vocabulary, total, ngram_share))
-    shared = spark.sparkContext.broadcast((vocabulary, automaton))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, model = shared.value
-        base = np.append(np.log10(words.counts + 1.0), 0.0)
-        for batch in small_batches(batches, "text"):
-            tokens, first = _tokens(batch["text"])
-            numbers = words.numbers(tokens)
-            listed = numbers.tolist()
-            bounds = first.tolist()
-            rare = numbers < 0
-            sizes = np.concatenate(([0], np.cumsum(rare)))[first].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(first)),
-                 pa.array(np.add.reduceat(base[numbers], first[:-1])),
-                 pa.array([model.walk(listed[a:b]) for a, b in zip(bounds, bounds[1:])], pa.float64()),
-                 pa.ListArray.from_arrays(pa.array(sizes), pa.array(tokens[rare].view(np.int64)))],
-                names=["doc_id", "n_tokens", "base", "walked", "rare"])
-
-    walked = settled(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        walk, "doc_id long, n_tokens long, base double, walked double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()))
-    # Words too rare for the automaton get their counts by a join; none has more than a small share.
-    known = F.col("n").isNotNull()
-    rare = (walked.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare_base"), F.count_if(~known).alias("unseen"),
-        F.sum(F.when(known, F.log10((F.col("n") - off) / total)).otherwise(unseen)).alias("rare_score")))
-    return walked.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unseen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-         - F.col("n_tokens") * math.log10(total + types + 1)).alias("base_score"),
-        (F.col("walked") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, first = _tokens(texts["text"].combine_chunks())
+        keys, at, before = _runs(tokens, first)
+        others = np.concatenate([_unpack(n) for n in answers.sort_by("shelf")["counts"].to_pylist()])
+        seen = (others + _own_counts(texts, keys, at, before, first))[at]
+        chance = np.where(seen[0] > 0, seen[0] - off, off * types) / total if total else np.ones(len(tokens))
+        for width in range(1, WIDTH):
+            context = np.append(0, seen[width - 1][:-1])
+            chance = np.where(before >= width, (seen[width] + prior * chance) / (context + prior), chance)
+        sums = [np.add.reduceat(x, first[:-1]) for x in
+                ((seen[0] > 0).astype(np.int64), np.log10((seen[0] + 1.0) / (total + types + 1)), np.log10(chance))]
+        return pa.table([texts["doc_id"], pa.array(np.diff(first)), pa.array(sums[0]),
+                         pa.array(np.full(len(first) - 1, total)), pa.array(sums[1]), pa.array(sums[2])],
+                        names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).repartition(parts, "chunk")
+    asked = dealt.groupBy("chunk").applyInArrow(
+        lambda t: _ask(t, parts), "shelf int, chunk int, keys binary, counts binary")
+    answered = asked.groupBy("shelf").applyInArrow(_answer, "chunk int, shelf int, counts binary")
+    return dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
