@@ -260,6 +260,18 @@ def test_licence_phrases_and_notices(spark, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_licence_notices_are_found_across_line_breaks(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files, to deal in the Software")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    before = ["", "# made up\n" * 7, "some code\n" * 50]
+    texts = [b + t.replace("\n", "\n# ") for t in (mit, bsd) for b in before] + ["copy\nof this software\nwithout charge"]
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].labels for i in range(7)] == ["mit-text"] * 3 + ["bsd"] * 3 + [""]
+    assert found[0].score >= 0.9 and found[6].score == 0
+
+
 def test_edited_benchmark_passages_are_found(spark, no_docs):
     rng = np.random.default_rng(4)
     words = lambda n: [f"t{x}" for x in rng.integers(0, 20_000, n)]

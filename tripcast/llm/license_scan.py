@@ -1,9 +1,11 @@
 """Licence notices in texts, found by an exact set-similarity join.
 
-Text lines and notice templates are sets of words.  A line gives notice if it
-contains at least a given share of a template's words.  The words of a template
-are ordered by how rare they are in the corpus: a line that reaches the share has
-to hold one of the first few, so only lines with such a word are joined with the
+Passages of a text and notice templates are sets of words.  A passage is a line, or
+a window of words that runs on over line breaks; windows overlap, so that a notice
+wrapped anywhere lies within one.  A passage gives notice if it contains at least a
+given share of a template's words.  The words of a template
+are ordered by how rare they are in the corpus: a passage that reaches the share
+has to hold one of the first few, so only passages with such a word are joined with the
 template.  Candidates too short, or whose words from the shared one on are too few,
 are dropped before the sets are intersected.
 
@@ -70,7 +72,7 @@ def phrase_places(words: Column, phrase: str) -> Column:
 
 
 def ordered_templates(docs: DataFrame, templates: dict[str, str], share: float) -> list[tuple[str, list[str], int]]:
-    """Each template's words from rare to common in the corpus, and how many a line must hold."""
+    """Each template's words from rare to common in the corpus, and how many a passage must hold."""
     vocabulary = sorted({w for text in templates.values() for w in text.split()})
     seen = (docs.select(F.explode(F.array_intersect(word_list(F.col("text")), F.array(*map(F.lit, vocabulary)))).alias("word"))
             .groupBy("word").agg(F.count("*").alias("n")).collect())
@@ -82,8 +84,8 @@ def ordered_templates(docs: DataFrame, templates: dict[str, str], share: float)
     return ordered
 
 
-def matching_lines(docs: DataFrame, templates: dict[str, str], share: float) -> DataFrame:
-    """``doc_id``, ``label`` and ``contained`` of every line and template that reach ``share``."""
+def matching_passages(docs: DataFrame, templates: dict[str, str], share: float) -> DataFrame:
+    """``doc_id``, ``label`` and ``contained`` of every passage and template that reach ``share``."""
     ordered = ordered_templates(docs, templates, share)
     rank = {w: i for i, w in enumerate(dict.fromkeys(w for _, words, _ in ordered for w in words))}
     first = {w for _, words, need in ordered for w in words[:len(words) - need + 1]}
@@ -92,14 +94,23 @@ def matching_lines(docs: DataFrame, templates: dict[str, str], share: float) ->
          for place, w in enumerate(words[:len(words) - need + 1])],
         "word string, place int, label string, template array<string>, need int")
     vocabulary = F.array(*map(F.lit, rank))
-    lines = (docs.where(F.col("text").rlike(_any_word(sorted(first))))
-             .select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    docs = docs.where(F.col("text").rlike(_any_word(sorted(first))))
+    lines = (docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
              .where(F.col("line").rlike(_any_word(sorted(first))))
              .select("doc_id", F.array_intersect(word_list(F.col("line")), vocabulary).alias("words")))
+    # Any run of words half as long again as the longest template lies within one window.
+    longest = max(len(text.split()) for text in templates.values())
+    windows = (docs.where(F.contains("text", F.lit("\n"))).select("doc_id", word_list(F.col("text")).alias("all"))
+               .select("doc_id", F.explode(F.transform(
+                   F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(max(longest // 2, 1))),
+                   lambda i: F.slice("all", i, 2 * longest))).alias("window"))
+               .where(F.arrays_overlap("window", F.array(*map(F.lit, sorted(first)))))
+               .select("doc_id", F.array_intersect("window", vocabulary).alias("words")))
+    passages = lines.unionByName(windows)
     held = F.array_intersect("template", "words")
-    return (lines.select("doc_id", "words", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
+    return (passages.select("doc_id", "words", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
             .where(F.size("words") >= F.col("need"))
-            # The shared word is the line's first of this template, and enough of the template is left from it on.
+            # The shared word is the passage's first of this template, and enough of the template is left from it on.
             .where(F.get(held, F.lit(0)) == F.col("word"))
             .where(F.size("template") - F.col("place") >= F.col("need"))
             .select("doc_id", "label", (F.size(held) / F.size("template")).alias("contained"), F.size(held).alias("n"), "need")
@@ -113,10 +124,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     Returns ``doc_id``; ``n_words``; ``n_base``, ``first_word`` and ``last_word``, the
     number, smallest and largest position of phrases; ``base_labels`` of the
     phrases; ``labels``, with those of notices; and ``score``: 1 with a phrase, else
-    the largest share of a template that a line holds, else 0.
+    the largest share of a template that a passage holds, else 0.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    notices = matching_lines(docs, templates, share).groupBy("doc_id").agg(
+    notices = matching_passages(docs, templates, share).groupBy("doc_id").agg(
         F.collect_set("label").alias("notices"), F.max("contained").alias("contained"))
 
     firsts = sorted({p.split()[0] for p in phrases})
