@@ -54,6 +54,14 @@ def test_bpe_ids_equal_the_library_and_decode_to_the_text(docs, chunk):
         assert found[i].decoded == (text or "").encode()
 
 
+def test_bpe_ids_of_long_texts_with_blank_lines_equal_the_library(spark):
+    paragraph = "a paragraph of thirty-four letters\n\n"   # made up
+    texts = ["x" * i + paragraph * 40 for i in range(len(paragraph))]
+    found = by_id(byte_bpe.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), RANKS, 600))
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i].ids, "<u4").tolist() == byte_bpe.encoding(RANKS).encode_ordinary(text), i
+
+
 def shingles(text):
     words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())

@@ -3,7 +3,8 @@
 Most texts are encoded where they are read.  A long text is dealt out: its
 overlapping chunks are split into pre-tokens in parallel, neighbouring chunks are
 stitched at the first boundary on which both agree (from there on they agree for
-good), and the pieces between stitches are encoded in parallel.  Decoding joins
+good) and that doesn't follow white space (which is split differently at a piece's
+end), and the pieces between stitches are encoded in parallel.  Decoding joins
 the bytes that the ids stand for.
 
 Token ids travel as bytes, four per id, lowest first.
@@ -47,9 +48,10 @@ def _splitter() -> regex.Pattern:
 
 
 def boundaries(text: str, begin: int, whole_end: bool) -> list[int]:
-    """Where pre-tokens begin in a stretch of text that starts at position ``begin``."""
+    """Where pre-tokens begin, but not after white space, in a stretch of text that starts at ``begin``."""
     last = len(text) if whole_end else len(text) - MARGIN
-    return [begin + m.start() for m in _splitter().finditer(text) if m.start() <= last]
+    return [begin + m.start() for m in _splitter().finditer(text)
+            if m.start() <= last and not text[max(0, m.start() - 1)].isspace()]
 
 
 def stitches(seams: list[tuple[set[int], set[int]]]) -> list[int]:
