@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import (byte_bpe, decontamination, embedding_dedup, language_id, license_scan, lm_scoring,
-                          shingle_join, token_counts, toxicity, url_filter)
+                          quality, shingle_join, token_counts, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,6 +83,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; labels of a fifth of them are held out of training."""
+    found = quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), remainder(5) != 0)
+    return found.select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))

@@ -59,7 +59,7 @@ class _Powers:
 class Words:
     """Words of consecutive texts: byte spans, and where each text's words begin."""
 
-    data: np.ndarray      # lower-cased bytes of all texts
+    data: np.ndarray      # bytes of all texts, A-Z lower-cased if asked for
     start: np.ndarray     # first byte of each word
     end: np.ndarray       # byte after each word
     first: np.ndarray     # texts + 1 entries: text i has words first[i] .. first[i+1]
@@ -89,14 +89,15 @@ class Words:
         return mix(out)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Find the words of a string column; a null text has none."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Words:
+    """Find the words of a string column; a null text has none.  ``lower`` folds A-Z."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[offsets[0]:offsets[-1]] if raw else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    data = LOWER[data]
+    if lower:
+        data = LOWER[data]
     inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True  # a word never runs on from one text into the next
