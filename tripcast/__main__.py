@@ -5,6 +5,7 @@
     python -m tripcast prepare --data <tables folder> --out <folder>
     python -m tripcast train   --data <tables folder> --out <folder>
     python -m tripcast score   --data <tables folder> --model <folder> --out <folder>
+    python -m tripcast evaluate --data <tables folder> --model <folder> --out <folder>
 
 ``--master`` picks the Spark master (default: the one the environment
 configures, else local[*]).  Outputs follow the library's rules: ingestion and
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 from tripcast.operators import cleaning, models
 from tripcast.plans import model_jobs, trip_jobs
 from tripcast.session import RECOMMENDED_CONF, ensure_shared_dir
-from tripcast.sources import csv_lines, raw_files, tables
+from tripcast.sources import csv_lines, raw_files, tables, versioned
 
 
 def _session(master: str | None) -> SparkSession:
@@ -53,6 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     score.add_argument("--data", required=True)
     score.add_argument("--model", required=True)
     score.add_argument("--out", required=True)
+    evaluate = sub.add_parser("evaluate", help="holdout error of both saved duration models")
+    evaluate.add_argument("--data", required=True)
+    evaluate.add_argument("--model", required=True)
+    evaluate.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = _session(args.master)
@@ -69,6 +74,12 @@ def main(argv: list[str] | None = None) -> None:
         model = model_jobs.load_saved_model(spark, args.model, model_jobs.FULL)
         prepared = cleaning.prepare_unlabelled(tables.unlabelled_trips(spark, args.data))
         models.predict(model, prepared, keep=["id"]).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "evaluate":
+        for name in model_jobs.MODEL_NAMES:
+            versioned.current_path(spark, f"{args.model.rstrip('/')}/{name}")   # fails unless it is there
+        errors = model_jobs.training_set_comparison(spark, args.data, args.model)
+        errors.write.mode("errorifexists").parquet(args.out)
+        spark.read.parquet(args.out).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -180,15 +180,29 @@ def passenger_encodings(spark: SparkSession, data_dir: str,
 
 # ---- scoring ---------------------------------------------------------------------
 
-def export_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
+def saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                 names: tuple[str, ...] = MODEL_NAMES) -> dict[str, str]:
+    """Paths of the newest saves of the named models under ``model_dir``; only those missing are trained."""
+    found = {}
+    for name in names if model_dir else ():
+        if versioned.current_version(spark, f"{model_dir.rstrip('/')}/{name}"):
+            found[name] = versioned.current_path(spark, f"{model_dir.rstrip('/')}/{name}")
+    missing = tuple(name for name in names if name not in found)
+    if missing:
+        found |= train_and_save(spark, data_dir, full_sides(spark, data_dir), model_dir, names=missing)
+    return {name: found[name] for name in names}
+
+
+def export_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None,
+                          holdout_share: float = DEFAULT_HOLDOUT_SHARE) -> dict[str, str]:
     """Score the holdout side with both models and export each as one CSV file.
 
-    Each export holds trip_id, trip_duration and prediction with a header.
-    A holdout month or hour above a model's training maximum fails the job.
+    Models saved under ``model_dir`` are loaded, not trained again.  Each export holds
+    trip_id, trip_duration and prediction with a header.  A holdout month or hour above
+    a model's training maximum fails the job.
     """
-    sides = full_sides(spark, data_dir)
-    paths = train_and_save(spark, data_dir, sides)
-    holdout = sides.where(F.col("split") == "holdout")
+    paths = saved_models(spark, data_dir, model_dir)
+    holdout = full_sides(spark, data_dir, holdout_share).where(F.col("split") == "holdout")
     root = out_dir or fresh_dir(spark, "holdout-predictions")
 
     def score_and_export(item):
@@ -202,9 +216,10 @@ def export_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
         return dict(pool.map(score_and_export, paths.items()))
 
 
-def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                   holdout_share: float = DEFAULT_HOLDOUT_SHARE) -> DataFrame:
     """model, trip_id, trip_duration, prediction: the exports read back."""
-    exports = export_holdout_scores(spark, data_dir)
+    exports = export_holdout_scores(spark, data_dir, model_dir=model_dir, holdout_share=holdout_share)
     parts = [csv_files.read_single_csv(spark, p, SCORED_SCHEMA).select(
         F.lit(name).alias("model"), "trip_id", "trip_duration", "prediction") for name, p in exports.items()]
     return parts[0].unionByName(parts[1])
@@ -212,9 +227,7 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_full_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """Path of the newest saved full model under ``model_dir``; only without one is it trained."""
-    if model_dir and versioned.current_version(spark, f"{model_dir.rstrip('/')}/{FULL}"):
-        return versioned.current_path(spark, f"{model_dir.rstrip('/')}/{FULL}")
-    return train_and_save(spark, data_dir, full_sides(spark, data_dir), model_dir, names=(FULL,))[FULL]
+    return saved_models(spark, data_dir, model_dir, names=(FULL,))[FULL]
 
 
 def unlabelled_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -234,7 +247,8 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str, na
     scored = models.predict(PipelineModel.load(model_path), holdout, keep=["trip_id", "trip_duration"])
     csv_files.write_single_csv(scored.select(*SCORED_SCHEMA.fieldNames()), out)
     rows = csv_files.read_single_csv(spark, out, SCORED_SCHEMA).select(F.lit(name).alias("model"), "*")
-    return evaluation.regression_metrics(rows).select(*evaluation.METRIC_COLUMNS)
+    return (evaluation.regression_metrics(rows, by=[]).withColumn("model", F.lit(name))
+            .select(*evaluation.METRIC_COLUMNS))
 
 
 def score_unlabelled_with(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
@@ -278,47 +292,48 @@ def duration_model_from_lines(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 # ---- evaluation and comparison ------------------------------------------------------
+# Each of these scores the holdout with the models saved under ``model_dir``, if given.
 
-def training_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_set_comparison(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Holdout error of the labelled-trained and the full-trained model."""
-    return evaluation.regression_metrics(holdout_scores(spark, data_dir)).select(*evaluation.METRIC_COLUMNS)
+    return evaluation.regression_metrics(holdout_scores(spark, data_dir, model_dir)).select(*evaluation.METRIC_COLUMNS)
 
 
-def holdout_metrics_swapped(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_metrics_swapped(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Holdout metrics with label and prediction exchanged, as once printed."""
-    return evaluation.regression_metrics_swapped(holdout_scores(spark, data_dir))
+    return evaluation.regression_metrics_swapped(holdout_scores(spark, data_dir, model_dir))
 
 
-def paired_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Both models' holdout predictions side by side per trip, paired by key."""
-    return evaluation.paired_predictions(holdout_scores(spark, data_dir))
+    return evaluation.paired_predictions(holdout_scores(spark, data_dir, model_dir))
 
 
-def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_density(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Density grid of full against labelled predictions within 0-2000 s."""
-    pairs = evaluation.paired_predictions(holdout_scores(spark, data_dir))
+    pairs = evaluation.paired_predictions(holdout_scores(spark, data_dir, model_dir))
     return evaluation.density_grid(pairs, "prediction_full", "prediction_labelled")
 
 
-def prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_summaries(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Summaries of actual and predicted holdout durations per model."""
-    return evaluation.prediction_summaries(holdout_scores(spark, data_dir))
+    return evaluation.prediction_summaries(holdout_scores(spark, data_dir, model_dir))
 
 
-def prediction_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_boxplots(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Box-plot statistics of each model's holdout predictions."""
-    return profiling.boxplot_stats(holdout_scores(spark, data_dir), ["model"], "prediction")
+    return profiling.boxplot_stats(holdout_scores(spark, data_dir, model_dir), ["model"], "prediction")
 
 
-def prediction_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_t_tests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Welch tests of the two models' predictions and of their exported labels."""
-    return evaluation.prediction_t_tests(holdout_scores(spark, data_dir))
+    return evaluation.prediction_t_tests(holdout_scores(spark, data_dir, model_dir))
 
 
-def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """All comparisons of the two models' holdout predictions as one long table:
     section, model (or test), item and value."""
-    scored = holdout_scores(spark, data_dir)
+    scored = holdout_scores(spark, data_dir, model_dir)
     summ = evaluation.prediction_summaries(scored)
     stats = ["min", "q1", "median", "mean", "q3", "max"]
     summary_rows = summ.select(F.lit("summary").alias("section"), F.col("model").alias("subject"), F.inline(
@@ -370,7 +385,8 @@ FEATURE_SETS = {
 }
 
 
-def _initial_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def initial_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The initial preparation with ``dow_code``, the weekday's alphabetical rank among those present."""
     prepared = cleaning.prepare_initial(tables.trip_records(spark, data_dir))
     codes = profiling.alphabetical_codes(prepared, "pickup_dow", code="dow_code").drop("n")
     return prepared.join(F.broadcast(codes), "pickup_dow", "left")
@@ -397,13 +413,13 @@ def categorical_weekday_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ten_predictor_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classical summary of the ten-predictor fit, with residual quartiles."""
-    return models.ols_summary(spark, _initial_with_codes(spark, data_dir), "trip_duration",
+    return models.ols_summary(spark, initial_with_codes(spark, data_dir), "trip_duration",
                               FEATURE_SETS["ten"], residual_quartiles=True)
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three nested least-squares fits (ten, eight, seven predictors)."""
-    data = _initial_with_codes(spark, data_dir).persist()
+    data = initial_with_codes(spark, data_dir).persist()
     try:
         parts = [models.ols_summary(spark, data, "trip_duration", preds)
                  .withColumn("set", F.lit(name)) for name, preds in FEATURE_SETS.items()]
