@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_helpers import assert_same_rows, duckdb_rows, spark_rows
+from tripcast.functions.student_t import two_sided_p
 from tripcast.operators import profiling, ranks
 from tripcast.plans import profile_jobs as P
 
@@ -257,3 +258,16 @@ def test_vendor_welch_moments(spark, sf01):
     assert (r.n1, r.n2) == want[:2]
     assert math.isclose(r.mean1, want[2]) and math.isclose(r.mean2, want[3])
     assert 0.0 <= r.p_value <= 1.0 and r.ci_low < r.mean1 - r.mean2 < r.ci_high
+
+
+def test_boxplot_keeps_a_group_without_a_name(spark):
+    rows = [(g, float(x)) for g in (None, "a") for x in (1, 2, 3, 4, 50)]
+    found = {r.g: tuple(r)[1:] for r in profiling.boxplot_stats(spark.createDataFrame(rows, "g string, x double"), ["g"], "x").collect()}
+    assert found.keys() == {None, "a"} and found[None] == found["a"] and found["a"][0] == 5
+
+
+def test_tails_stay_exact_with_very_many_degrees_of_freedom():
+    for df in (1e7, 1e12):
+        assert math.isclose(two_sided_p(1.959963984540054, df), 0.05, rel_tol=1e-6)
+    below, above = (two_sided_p(2.5, df) for df in (999_999, 1_000_000))
+    assert math.isclose(below, above, rel_tol=1e-7)

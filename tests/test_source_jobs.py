@@ -3,6 +3,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from row_helpers import assert_same_rows, duckdb_rows, spark_rows
 from tripcast.plans import source_jobs as S
@@ -109,11 +110,14 @@ def test_ingest_rerun_replaces_output(spark, sf001, tmp_path):
     assert csv_lines.read_ingested_trips(spark, out).count() == first
 
 
-def test_single_csv_round_trip_and_refuses_existing(spark, sf01):
+def test_csv_parts_round_trip(spark, sf01, tmp_path):
     back = S.exported_trip_records(spark, sf01)
     orig = spark.read.parquet(f"{sf01}/trip_records.parquet")
     assert back.schema == orig.schema
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+    csv_files.write_csv_parts(orig.repartition(3), str(tmp_path / "parts"))
+    assert len([f for f in os.listdir(tmp_path / "parts") if f.endswith(".csv")]) == 3
+    assert csv_files.read_single_csv(spark, str(tmp_path / "parts"), orig.schema).count() == orig.count()
 
 
 def test_single_csv_keeps_odd_text(spark, tmp_path):
@@ -194,3 +198,10 @@ def test_ingesting_no_lines_reads_back_empty(spark, tmp_path):
     csv_lines.ingest_lines(spark, src, out)
     assert csv_lines.read_ingested_trips(spark, out).count() == 0
     assert csv_lines.read_quarantine(spark, out).count() == 0
+
+
+def test_trips_without_a_file_are_stored_too(spark, sf001, tmp_path):
+    trips = spark.read.parquet(f"{sf001}/trip_records.parquet")
+    nameless = trips.withColumn("source_file", F.when(F.col("trip_id") % 10 != 0, F.col("source_file")))
+    nameless.write.parquet(str(tmp_path / "trip_records.parquet"))
+    assert S.monthly_trips(spark, str(tmp_path)).count() == trips.select("trip_id").distinct().count()

@@ -79,3 +79,39 @@ def test_stream_scores_equal_batch(spark, sf001):
     want = spark_rows(model_jobs.score_unlabelled_with(spark, sf001, path))
     assert_same_rows(got, want)
     assert len({r[0] for r in got}) == len(got)
+
+
+def trip_files(spark, data, names):
+    """All rows of the stored trips, dealt to files of the given names; copies stay in one file."""
+    trips = tables.trip_records(spark, data)
+    pick = F.pmod(F.xxhash64("trip_id"), F.lit(len(names)))
+    return trips.withColumn("source_file", F.element_at(F.array(*map(F.lit, names)), (pick + 1).cast("int")))
+
+
+def test_each_trip_is_kept_once_across_batches_and_restarts(spark, odd):
+    names = ["yellow_2016-02.csv", "yellow_2016-03.csv", "yellow_2016-05.csv", "yellow_rest.csv"]
+    trips = trip_files(spark, odd, names)
+    landing, out, ckpt = fresh() + "/in", fresh() + "/out", fresh() + "/ckpt"
+    for name in names:
+        for i, wave in enumerate(waves(trips.where(F.col("source_file") == name))):
+            land(wave, landing, 3, i)
+            jobs.run_to_end(jobs.distinct_trips_stream(spark, landing, out, ckpt, max_files=1))
+    jobs.run_to_end(jobs.distinct_trips_stream(spark, landing, out, ckpt))     # nothing new
+    month = F.regexp_extract("source_file", r"(\d{4}-\d\d)\.csv$", 1)
+    late = F.when(month != "", F.date_format("tpep_pickup_datetime", "yyyy-MM") < month)
+    assert trips.count() > trips.select("trip_id").distinct().count()
+    assert_same_rows(spark_rows(jobs.read_distinct_trips(spark, out)), spark_rows(trips.distinct().withColumn("late", late)))
+
+
+def test_ids_of_earlier_files_are_forgotten(spark, odd):
+    names = [f"yellow_2016-0{m}.csv" for m in range(1, 7)]
+    trips = trip_files(spark, odd, names)
+    landing, out, ckpt = fresh() + "/in", fresh() + "/out", fresh() + "/ckpt"
+    remembered = []
+    for name in names:
+        land(trips.where(F.col("source_file") == name), landing, 1, 1)
+        query = jobs.distinct_trips_stream(spark, landing, out, ckpt)
+        jobs.run_to_end(query)
+        remembered.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    ids = trips.select("trip_id").distinct().count()
+    assert max(remembered) < 0.5 * ids and spark.read.parquet(out).count() == ids

@@ -7,7 +7,8 @@ model term), never per input row.
 
 The tail probability uses the regularised incomplete beta function,
 evaluated by its continued fraction (modified Lentz method):
-P(|T| > t) = I_x(df / 2, 1 / 2) with x = df / (df + t^2).
+P(|T| > t) = I_x(df / 2, 1 / 2) with x = df / (df + t^2).  With very many degrees of
+freedom its terms cancel, and the normal distribution takes over.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 _EPS = 1e-15
 _TINY = 1e-300
+NORMAL_FROM = 1e6   # degrees of freedom from which a corrected normal tail is more exact
 
 
 def _beta_cf(a: float, b: float, x: float) -> float:
@@ -67,6 +69,8 @@ def two_sided_p(t: float, df: float) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
+    if df >= NORMAL_FROM:
+        return math.erfc(abs(t) * (1 - 1 / (4 * df)) / math.sqrt(2 + t * t / df))
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 

@@ -10,6 +10,8 @@ per-group statistics travel back to the rows as small broadcast tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, Window
@@ -251,16 +253,17 @@ def boxplot_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     spread = F.col("upper_hinge") - F.col("lower_hinge")
     fences = hinges.withColumn("lo_fence", F.col("lower_hinge") - 1.5 * spread) \
                    .withColumn("hi_fence", F.col("upper_hinge") + 1.5 * spread)
+    same_group = reduce(and_, (F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys), F.lit(True))   # null is a group, too
     x = F.col("x")
     inside = (x >= F.col("lo_fence")) & (x <= F.col("hi_fence"))
-    whiskers = (vals.join(F.broadcast(fences.select(*keys, "lo_fence", "hi_fence")), keys)
+    whiskers = (vals.join(F.broadcast(fences.select(*(F.col(k).alias(f"{k}_") for k in keys), "lo_fence", "hi_fence")), same_group)
                     .groupBy(*keys).agg(
                         F.min(F.when(inside, x)).alias("lower_whisker"),
                         F.max(F.when(inside, x)).alias("upper_whisker"),
                         F.count_if(~inside).alias("n_outliers"),
                         F.min(F.when(~inside, x)).alias("min_outlier"),
                         F.max(F.when(~inside, x)).alias("max_outlier")))
-    out = hinges.join(whiskers, keys)
+    out = hinges.join(whiskers.withColumnsRenamed({k: f"{k}_" for k in keys}), same_group)
     return out.select(*keys, F.col("n").cast("bigint").alias("n"), "lower_whisker", "lower_hinge",
                       "median", "upper_hinge", "upper_whisker",
                       F.col("n_outliers").cast("bigint").alias("n_outliers"),

@@ -113,10 +113,10 @@ def header_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exported_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the trip records as one CSV file with a header and read it back."""
+    """Export the trip records as CSV part files, each with a header, and read them back."""
     trips = tables.trip_records(spark, data_dir)
     out = fresh_dir(spark, "trip-records-csv")
-    csv_files.write_single_csv(trips, out)
+    csv_files.write_csv_parts(trips, out)
     return csv_files.read_single_csv(spark, out, trips.schema)
 
 
@@ -132,8 +132,8 @@ def monthly_trips(spark: SparkSession, data_dir: str, store: str | None = None)
     trips = tables.trip_records(spark, data_dir)
     newest = F.lit(trips.agg(F.max("source_file")).first()[0])
     store = store or fresh_dir(spark, "trip-store")
-    trip_store.add_trips(spark, store, trips.where(F.col("source_file") < newest))
-    trip_store.add_trips(spark, store, trips.where(F.col("source_file") == newest))
+    trip_store.add_trips(spark, store, trips.where(~F.col("source_file").eqNullSafe(newest)))
+    trip_store.add_trips(spark, store, trips.where(F.col("source_file").eqNullSafe(newest)))
     return trip_store.read_trips(spark, store)
 
 

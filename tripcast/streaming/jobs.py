@@ -10,7 +10,8 @@ resumes where the last committed micro-batch ended:
   watermark: late rows still count) and publishes the small result table as
   a new committed version on every batch, which is safe when a batch is
   replayed;
-* scoring loads the saved model once and appends predictions.
+* scoring loads the saved model once and appends predictions;
+* removing copies remembers the trip ids of the newest monthly file only.
 
 ``trigger_once=True`` (Spark's available-now trigger) drains what has landed
 and stops, which suits scheduled runs and tests; otherwise the query keeps
@@ -21,6 +22,8 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcast.operators import cleaning, counting, models
@@ -88,6 +91,28 @@ def weekday_counts_stream(spark: SparkSession, landing: str, out: str, checkpoin
     return _start(writer, trigger_once, interval)
 
 
+def distinct_trips_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          max_files: int | None = None, trigger_once: bool = True,
+                          interval: str = "1 minute") -> StreamingQuery:
+    """Append one copy of every arriving trip to ``out``, with ``late``: picked up before its file's month.
+
+    Monthly files arrive one after the other, and copies of a trip stand in one file.
+    Time is therefore the month of the file, not of the pickup: however old a trip, it
+    is never too late, and once a newer file has begun the ids of older ones are
+    forgotten.  Ids from files without a month in their name are kept for good.
+    """
+    trips = _source(spark, landing, TRIP_RECORD_SCHEMA, max_files)
+    month = F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2})\.csv\z", 1)
+    began = F.try_to_timestamp(F.concat(month, F.lit("-01 UTC")), F.lit("yyyy-MM-dd VV"))
+    late = F.trunc(cleaning.PICKUP, "month") < F.try_to_date(F.concat(month, F.lit("-01")))
+    # A day's delay keeps the newest file's own month open.
+    once = (trips.withColumns({"late": late, "file_month": began}).withWatermark("file_month", "1 day")
+            .dropDuplicates(["trip_id", "file_month"]).drop("file_month"))
+    writer = (once.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                  .outputMode("append").option("path", out))
+    return _start(writer, trigger_once, interval)
+
+
 def score_unlabelled_stream(spark: SparkSession, landing: str, model_path: str, out: str,
                             checkpoint: str, max_files: int | None = None,
                             trigger_once: bool = True, interval: str = "1 minute") -> StreamingQuery:
@@ -133,6 +158,11 @@ def read_counts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(versioned.current_path(spark, out)).select("pickup_dow", "n")
 
 
+def read_distinct_trips(spark: SparkSession, out: str) -> DataFrame:
+    """Trips appended once each."""
+    return spark.read.schema(T.StructType([*TRIP_RECORD_SCHEMA.fields, T.StructField("late", T.BooleanType())])).parquet(out)
+
+
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
     """Predictions appended by the scoring stream."""
     return spark.read.parquet(out).select("id", "prediction")
