@@ -139,9 +139,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert all(found[i].root == 100 for i in range(101, 140)) and 0 not in found
 
 
-@pytest.mark.parametrize("chunk", [lm_scoring.CHUNK, 5_000])
-def test_language_model_equals_a_direct_count_of_all_runs(docs, no_docs, chunk):
-    found = by_id(lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 1, prior=3.0, chunk=chunk))
+@pytest.mark.parametrize("chunk, piece", [(lm_scoring.CHUNK, lm_scoring.PIECE), (5_000, 1_000), (5_000, 7)])
+def test_language_model_equals_a_direct_count_of_all_runs(docs, no_docs, chunk, piece):
+    found = by_id(lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 1, prior=3.0, chunk=chunk, piece=piece))
     tokens = [(t or "").encode().lower().split() + [b"\n"] for t in TEXTS]
     learnt = [t for i, t in enumerate(tokens) if i % 3 != 1]
     train = [w for t in learnt for w in t]

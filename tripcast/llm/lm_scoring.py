@@ -1,17 +1,23 @@
-"""Log-probabilities of texts under a backed-off model of one to three words.
-
-A run of words seen in training raises the probability of its last word after the
-others; a run never seen costs a failure, and the shorter run decides.  The model
-has every run of the training texts, however rare, so nothing about it fits in one
-place.  Texts are dealt into chunks and runs into shelves by their hash.  Each chunk
-asks each shelf once for the counts of all its runs there, and adds its own to them.
-Chunks and shelves grow in number with the input, not in size, and a frequent run
-is one entry per chunk.
+"""Log-probabilities of texts under a weighted back-off automaton of one to three words.
+
+Every run of one or two words seen in training is a state.  An arc leads from a state
+over a word that has followed it; its weight is the word's smoothed log-probability
+there.  If there is no such arc, the failure arc leads to the state without the first
+word, at the price of the mass that the longer state keeps for words unseen after it.
+A text is read once from left to right: the state is carried from word to word and the
+weights are added up.  All texts of a chunk advance together.
+
+The automaton has every run of the training texts, however rare, and fits in no single
+place.  Texts are dealt into chunks and runs onto shelves, by hash.  A chunk asks for
+the counts of the runs that it reaches, once each, and builds the part of the automaton
+that it needs.  What a chunk asks of one shelf is one row.  There are never more rows
+than runs asked for, so they grow with the input, and a run that all texts share is one
+entry per chunk.  Long texts are cut into pieces that begin with the two words before.
 
 Words end at ASCII white space, with A-Z lower-cased, and every text closes with
-an end token.  Runs are told apart by 58-bit hashes,
-which take about five bytes each on the way.  The probability space is
-every training word plus one event "unseen word".
+an end token.  Runs are told apart by hashes of as many bits as keep mistakes near one
+in a million at any size of the corpus.  The probability space is every training word
+plus one event "unseen word".
 
 Edge cases: a null text is an empty one (just the end token).  Every row is scored
 by itself, also if rows share an id or have none.  With no training text every
@@ -20,7 +26,9 @@ token has probability 1.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,42 +38,95 @@ from pyspark.sql import functions as F
 from tripcast.llm.word_arrays import NOT_SPACE, mix, small_batches, split_words
 
 END = np.uint64(0x656E64)   # stands for the end of a text among the word hashes
-CHUNK = 8 << 20             # bytes of text looked up together
+CHUNK = 4 << 20             # bytes of text looked up together
+PIECE = 32 << 10            # bytes of text from which it is cut
 WIDTH = 3                   # words in the longest run
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end token after each text, and where each text begins."""
-    words = split_words(texts, NOT_SPACE)
-    return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
+MOST_PARTITIONS = 20_000
+BREAK = re.compile(rb"[ \t-\r](?=[^ \t-\r])")   # where a word begins after white space
+
+
+@dataclass
+class Tokens:
+    """Word hashes of consecutive pieces of text, with an end token where a text ends."""
+
+    words: np.ndarray
+    first: np.ndarray      # pieces + 1 entries: where each piece's tokens begin
+    scored: np.ndarray     # False for words repeated from the piece before
+
+    @property
+    def before(self) -> np.ndarray:
+        """How many tokens precede each one in its piece."""
+        return np.arange(len(self.words)) - np.repeat(self.first[:-1], np.diff(self.first))
+
+
+def _tokens(pieces: pa.Table) -> Tokens:
+    words = split_words(pieces["text"].combine_chunks(), NOT_SPACE)
+    ends = pieces["ends"].to_numpy(zero_copy_only=False)
+    first = words.first + np.concatenate(([0], np.cumsum(ends)))
+    out = Tokens(np.insert(words.hashes(), words.first[1:][ends], END), first, np.empty(0))
+    out.scored = out.before >= np.repeat(pieces["known"].to_numpy(), np.diff(first))
+    return out
+
+
+def cut_text(text: bytes, size: int) -> Iterator[tuple[bytes, int]]:
+    """Pieces of about ``size`` bytes, each led by the last words before it, and the number of these."""
+    known: list[bytes] = []
+    at = 0
+    while at < len(text):
+        found = BREAK.search(text, at + size - 1)
+        end = found.end() if found else len(text)
+        yield b" ".join([*known, text[at:end]]), len(known)
+        known = [*known, *text[at:end].split()][1 - WIDTH:]
+        at = end
+
+
+def _pieces(docs: DataFrame, size: int) -> DataFrame:
+    """Rows with a number each, long texts as several rows with ``known`` leading words and ``ends`` on the last."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, doc_id, text, learn in zip(*(c.to_pylist() for c in batch.columns)):
+                parts, known = zip(*cut_text(text.encode(), size))
+                n = len(parts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row] * n, pa.int64()), pa.array([doc_id] * n, pa.int64()), pa.array([learn] * n), pa.array(parts, pa.binary()).cast(pa.string()),
+                     pa.array(known, pa.int32()), pa.array([i == n - 1 for i in range(n)])], names=["row", "doc_id", "learn", "text", "known", "ends"])
+
+    numbered = docs.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "text", "learn")
+    long = F.coalesce(F.octet_length("text") > size, F.lit(False))
+    whole = numbered.where(~long).select(F.lit(None).cast("long").alias("row"), "doc_id", "learn", "text", F.lit(0).alias("known"), F.lit(True).alias("ends"))
+    return whole.unionByName(numbered.where(long).mapInArrow(
+        cut, "row long, doc_id long, learn boolean, text string, known int, ends boolean"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", CHUNK):
-        keys, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
+        words = split_words(batch["text"], NOT_SPACE)
+        keys, counts = np.unique(np.append(words.hashes(), np.full(batch.num_rows, END)), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
 
-def _runs(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct runs of a chunk, sorted; which of them ends at each token; how many words precede it.
+@dataclass
+class Runs:
+    """Distinct runs of a chunk, sorted by key."""
 
-    The second array has a row per width.  Where a text is too short for a width, the row
-    repeats the shorter run.
-    """
-    before = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    keys = [mix(tokens)]
-    for width in range(1, WIDTH):
-        longer = keys[-1].copy()
-        longer[1:] = mix(keys[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + tokens[1:])
-        keys.append(np.where(before >= width, longer, keys[-1]))
-    distinct, at = np.unique(np.concatenate(keys) >> np.uint64(6), return_inverse=True)
-    return distinct, at.reshape(WIDTH, -1), before
+    keys: np.ndarray
+    at: np.ndarray         # per width and token, the run that ends there; a shorter one where the piece is too short
+    example: np.ndarray    # per run, the first place in ``at`` that names it
 
+    @classmethod
+    def of(cls, tokens: Tokens, bits: int) -> Runs:
+        keys = [mix(tokens.words)]
+        for width in range(1, WIDTH):
+            longer = keys[-1].copy()
+            longer[1:] = mix(keys[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + tokens.words[1:])
+            keys.append(np.where(tokens.before >= width, longer, keys[-1]))
+        distinct, example, at = np.unique(np.concatenate(keys) >> np.uint64(64 - bits), return_index=True, return_inverse=True)
+        return cls(distinct, at.astype(np.int32).reshape(WIDTH, -1), example)
 
-def _shelf_edges(keys: np.ndarray, shelves: int) -> np.ndarray:
-    """Where each shelf's keys begin among sorted keys, and the end."""
-    shelf = (keys >> np.uint64(26)) * np.uint64(shelves) >> np.uint64(32)
-    return np.searchsorted(shelf, np.arange(shelves + 1, dtype=np.uint64))
+    def counts(self, tokens: Tokens, learn: np.ndarray) -> np.ndarray:
+        """How often each run ends in the chunk's training texts."""
+        counted = np.repeat(learn, np.diff(tokens.first)) & tokens.scored
+        return sum(np.bincount(self.at[width][counted & (tokens.before >= width)], minlength=len(self.keys)) for width in range(WIDTH))
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -77,22 +138,17 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def _own_counts(chunk: pa.Table, keys: np.ndarray, at: np.ndarray, before: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """How often each run stands in the chunk's training texts."""
-    learn = np.repeat(chunk["learn"].to_numpy(), np.diff(first))
-    return sum(np.bincount(at[width][learn & (before >= width)], minlength=len(keys)) for width in range(WIDTH))
-
-
-def _ask(chunk: pa.Table, shelves: int) -> pa.Table:
+def _ask(chunk: pa.Table, shelves: int, bits: int) -> pa.Table:
     """A chunk's runs and their counts in its training texts, one row per shelf."""
-    tokens, first = _tokens(chunk["text"].combine_chunks())
-    keys, at, before = _runs(tokens, first)
-    own = _own_counts(chunk, keys, at, before, first)
-    edges = _shelf_edges(keys, shelves).tolist()
+    tokens = _tokens(chunk)
+    runs = Runs.of(tokens, bits)
+    own = runs.counts(tokens, chunk["learn"].to_numpy())
+    shelf = (runs.keys >> np.uint64(bits - 32)) * np.uint64(shelves) >> np.uint64(32)
+    edges = np.searchsorted(shelf, np.arange(shelves + 1, dtype=np.uint64)).tolist()
     spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
     return pa.table({"shelf": pa.array([i for i, _, _ in spans], pa.int32()),
                      "chunk": pa.array([chunk["chunk"][0].as_py()] * len(spans), pa.int32()),
-                     "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in spans], pa.binary()),
+                     "keys": pa.array([_pack(np.diff(runs.keys[a:b], prepend=np.uint64(0))) for _, a, b in spans], pa.binary()),
                      "counts": pa.array([_pack(own[a:b]) for _, a, b in spans], pa.binary())})
 
 
@@ -101,14 +157,61 @@ def _answer(shelf: pa.Table) -> pa.Table:
     keys = [np.cumsum(_unpack(k)) for k in shelf["keys"].to_pylist()]
     counts = np.concatenate([_unpack(n) for n in shelf["counts"].to_pylist()])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.zeros(len(distinct), dtype=np.int64)
-    np.add.at(sums, at, counts)
+    sums = np.bincount(at, counts, len(distinct)).astype(np.int64)
     answers = np.split(sums[at] - counts, np.cumsum([len(k) for k in keys])[:-1])
     return pa.table({"chunk": shelf["chunk"], "shelf": shelf["shelf"],
                      "counts": pa.array([_pack(a) for a in answers], pa.binary())})
 
 
-def score_texts(docs: DataFrame, training: Column, prior: float = 20.0, chunk: int = CHUNK) -> DataFrame:
+@dataclass
+class Automaton:
+    """The part of the model that a chunk reaches; a state or arc has the number of its run."""
+
+    exists: np.ndarray     # whether training has the run
+    arc: np.ndarray        # log10 probability of a run's last word after the others
+    failure: np.ndarray    # log10 of the mass that a run, as a state, leaves to words unseen after it
+    unseen: float          # log10 probability of a word that training doesn't have
+
+    @classmethod
+    def of(cls, runs: Runs, seen: np.ndarray, total: int, types: int, off: float, prior: float) -> Automaton:
+        width, place = np.divmod(runs.example, runs.at.shape[1])
+        chance = np.where(seen > 0, seen - off, off * types) / total if total else np.ones(len(seen))
+        for w in range(1, WIDTH):       # shorter runs first: longer ones build on them
+            run = np.flatnonzero((width == w) & (seen > 0))
+            context, shorter = runs.at[w - 1][place[run] - 1], runs.at[w - 1][place[run]]
+            chance[run] = (seen[run] + prior * chance[shorter]) / (seen[context] + prior)
+        return cls(seen > 0, np.log10(chance), np.log10(prior / (seen + prior)), np.log10(off * types / total) if total else 0.0)
+
+    def traverse(self, tokens: Tokens, at: np.ndarray) -> np.ndarray:
+        """Log10 probability of every piece, all of them read side by side from left to right."""
+        sizes = np.diff(tokens.first)
+        order = np.argsort(-sizes, kind="stable")
+        first, sizes = tokens.first[:-1][order], sizes[order]
+        score = np.zeros(len(order))
+        depth = np.zeros(len(order), dtype=np.int64)      # words in the state; 0 is the root
+        state = np.zeros(len(order), dtype=np.int64)
+        going = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), side="left")
+        for step, n in enumerate(going.tolist()):
+            here = first[:n] + step
+            d, s, sum_ = depth[:n], state[:n], np.zeros(n)
+            stuck = np.flatnonzero(~self.exists[at[d, here]] & (d > 0))
+            while len(stuck):                             # failure arcs, until an arc leads on or at the root
+                sum_[stuck] += self.failure[s[stuck]]
+                d[stuck] -= 1
+                s[stuck] = at[np.maximum(d[stuck] - 1, 0), here[stuck] - 1]
+                stuck = stuck[~self.exists[at[d[stuck], here[stuck]]] & (d[stuck] > 0)]
+            arc = at[d, here]
+            known = self.exists[arc]
+            sum_ += np.where(known, self.arc[arc], self.unseen)
+            score[:n] += np.where(tokens.scored[here], sum_, 0.0)
+            d[:] = np.where(known, np.minimum(d + 1, WIDTH - 1), 0)
+            s[:] = at[np.maximum(d - 1, 0), here]
+        out = np.empty(len(order))
+        out[order] = score
+        return out
+
+
+def score_texts(docs: DataFrame, training: Column, prior: float = 20.0, chunk: int = CHUNK, piece: int = PIECE) -> DataFrame:
     """Score every text with a model of the texts for which ``training`` holds.
 
     ``docs`` needs ``doc_id`` and ``text``.  After a context seen n times, the
@@ -123,26 +226,31 @@ def score_texts(docs: DataFrame, training: Column, prior: float = 20.0, chunk: i
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     # Discount of single words, by how many were seen once and twice; unseen words share it.
     off = min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else 0.5
-    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, shelves = 1 + size // chunk, 1 + size // (4 * chunk)
+    bits = min(max(40, 20 + size.bit_length()), 62)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, first = _tokens(texts["text"].combine_chunks())
-        keys, at, before = _runs(tokens, first)
+        tokens = _tokens(texts)
+        runs = Runs.of(tokens, bits)
         others = np.concatenate([_unpack(n) for n in answers.sort_by("shelf")["counts"].to_pylist()])
-        seen = (others + _own_counts(texts, keys, at, before, first))[at]
-        chance = np.where(seen[0] > 0, seen[0] - off, off * types) / total if total else np.ones(len(tokens))
-        for width in range(1, WIDTH):
-            context = np.append(0, seen[width - 1][:-1])
-            chance = np.where(before >= width, (seen[width] + prior * chance) / (context + prior), chance)
-        sums = [np.add.reduceat(x, first[:-1]) for x in
-                ((seen[0] > 0).astype(np.int64), np.log10((seen[0] + 1.0) / (total + types + 1)), np.log10(chance))]
-        return pa.table([texts["doc_id"], pa.array(np.diff(first)), pa.array(sums[0]),
-                         pa.array(np.full(len(first) - 1, total)), pa.array(sums[1]), pa.array(sums[2])],
-                        names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).repartition(parts, "chunk")
+        seen = others + runs.counts(tokens, texts["learn"].to_numpy())
+        model = Automaton.of(runs, seen, total, types, off, prior)
+        single = seen[runs.at[0]]
+        sums = [np.add.reduceat(np.where(tokens.scored, x, 0), tokens.first[:-1]) for x in
+                (np.ones(len(single), np.int64), (single > 0).astype(np.int64), np.log10((single + 1.0) / (total + types + 1)))]
+        return pa.table([texts["row"], texts["doc_id"], *map(pa.array, sums), pa.array(model.traverse(tokens, runs.at))],
+                        names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    dealt = (_pieces(docs, piece).withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
+             .repartition(min(chunks, MOST_PARTITIONS), "chunk"))
     asked = dealt.groupBy("chunk").applyInArrow(
-        lambda t: _ask(t, parts), "shelf int, chunk int, keys binary, counts binary")
+        lambda t: _ask(t, shelves, bits), "shelf int, chunk int, keys binary, counts binary")
     answered = asked.groupBy("shelf").applyInArrow(_answer, "chunk int, shelf int, counts binary")
-    return dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    parts = dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
+        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
+    # Only texts that were cut have a row number; the others get one of their own.
+    alone = F.coalesce("row", -1 - F.monotonically_increasing_id())
+    return parts.groupBy(alone.alias("row"), "doc_id").agg(
+        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known")), F.lit(total).cast("long").alias("train_tokens"),
+        *(F.sum(c).alias(c) for c in ("base_score", "score"))).drop("row")
