@@ -39,7 +39,7 @@ from tripcast.llm.word_arrays import NOT_SPACE, mix, small_batches, split_words
 
 END = np.uint64(0x656E64)   # stands for the end of a text among the word hashes
 CHUNK = 4 << 20             # bytes of text looked up together
-PIECE = 32 << 10            # bytes of text from which it is cut
+PIECE = 8 << 10             # bytes of text from which it is cut
 WIDTH = 3                   # words in the longest run
 MOST_PARTITIONS = 20_000
 BREAK = re.compile(rb"[ \t-\r](?=[^ \t-\r])")   # where a word begins after white space
@@ -76,7 +76,7 @@ def cut_text(text: bytes, size: int) -> Iterator[tuple[bytes, int]]:
         found = BREAK.search(text, at + size - 1)
         end = found.end() if found else len(text)
         yield b" ".join([*known, text[at:end]]), len(known)
-        known = [*known, *text[at:end].split()][1 - WIDTH:]
+        known = [*known, *text[at:end].rsplit(None, WIDTH - 1)][1 - WIDTH:]
         at = end
 
 
@@ -130,12 +130,15 @@ class Runs:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit values, all lowest bytes first: the high bytes of small values are runs of zeros, which compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Non-negative numbers in as few bytes each as the largest needs: their number of bytes, then all lowest bytes, and so on."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    out = np.zeros(((len(packed) - 1) // packed[0], 8), dtype=np.uint8)
+    out[:, :packed[0]] = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1).T
+    return out.view("<i8").ravel()
 
 
 def _ask(chunk: pa.Table, shelves: int, bits: int) -> pa.Table:
@@ -148,17 +151,21 @@ def _ask(chunk: pa.Table, shelves: int, bits: int) -> pa.Table:
     spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
     return pa.table({"shelf": pa.array([i for i, _, _ in spans], pa.int32()),
                      "chunk": pa.array([chunk["chunk"][0].as_py()] * len(spans), pa.int32()),
-                     "keys": pa.array([_pack(np.diff(runs.keys[a:b], prepend=np.uint64(0))) for _, a, b in spans], pa.binary()),
+                     "least": pa.array([int(runs.keys[a]) for _, a, _ in spans], pa.int64()),
+                     "steps": pa.array([_pack(np.diff(runs.keys[a:b])) for _, a, b in spans], pa.binary()),
                      "counts": pa.array([_pack(own[a:b]) for _, a, b in spans], pa.binary())})
 
 
 def _answer(shelf: pa.Table) -> pa.Table:
     """Counts in all other chunks, in the order in which each chunk asked."""
-    keys = [np.cumsum(_unpack(k)) for k in shelf["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(n) for n in shelf["counts"].to_pylist()])
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(at, counts, len(distinct)).astype(np.int64)
-    answers = np.split(sums[at] - counts, np.cumsum([len(k) for k in keys])[:-1])
+    keys = [np.cumsum(np.append(least, _unpack(steps.as_py()))) for least, steps in zip(shelf["least"].to_pylist(), shelf["steps"])]
+    ends = np.cumsum([len(k) for k in keys])
+    keys = np.concatenate(keys)
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    counts = np.concatenate([_unpack(n.as_py()) for n in shelf["counts"]])
+    keys[order] = np.repeat(np.add.reduceat(counts[order], new), np.diff(new, append=len(order)))   # now sums
+    answers = np.split(keys - counts, ends[:-1])
     return pa.table({"chunk": shelf["chunk"], "shelf": shelf["shelf"],
                      "counts": pa.array([_pack(a) for a in answers], pa.binary())})
 
@@ -227,7 +234,7 @@ def score_texts(docs: DataFrame, training: Column, prior: float = 20.0, chunk: i
     # Discount of single words, by how many were seen once and twice; unseen words share it.
     off = min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else 0.5
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, shelves = 1 + size // chunk, 1 + size // (4 * chunk)
+    chunks, shelves = 1 + size // chunk, 1 + size // (2 * chunk)
     bits = min(max(40, 20 + size.bit_length()), 62)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -245,7 +252,7 @@ def score_texts(docs: DataFrame, training: Column, prior: float = 20.0, chunk: i
     dealt = (_pieces(docs, piece).withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
              .repartition(min(chunks, MOST_PARTITIONS), "chunk"))
     asked = dealt.groupBy("chunk").applyInArrow(
-        lambda t: _ask(t, shelves, bits), "shelf int, chunk int, keys binary, counts binary")
+        lambda t: _ask(t, shelves, bits), "shelf int, chunk int, least long, steps binary, counts binary")
     answered = asked.groupBy("shelf").applyInArrow(_answer, "chunk int, shelf int, counts binary")
     parts = dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
         score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
