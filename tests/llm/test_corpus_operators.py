@@ -293,3 +293,49 @@ def test_edited_benchmark_passages_are_found(spark, no_docs):
     found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(docs, bench).collect()}
     assert set(found) == {(0, 0), (1, 1), (4, 2)} and found[0, 0] == found[4, 2] == 1 and 0.7 < found[1, 1] < 1
     assert decontamination.find_leaks(no_docs, bench).count() == decontamination.find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_alignment_equals_the_textbook_table():
+    rng = np.random.default_rng(2)
+    items = [rng.integers(1, 6, rng.integers(1, 12)).astype(np.uint64) + np.uint64(10) for _ in range(60)]
+    passages = [rng.integers(1, 6, rng.integers(1, 20)).astype(np.uint64) + np.uint64(10) for _ in range(60)]
+    for item, passage, score in zip(items, passages, decontamination.align(items, passages)):
+        table = np.zeros((len(item) + 1, len(passage) + 1))
+        for i, j in itertools.product(range(len(item)), range(len(passage))):
+            table[i + 1, j + 1] = max(0, table[i, j] + (1 if item[i] == passage[j] else -1), table[i, j + 1] - 1, table[i + 1, j] - 1)
+        assert score == pytest.approx(table.max() / len(item))
+
+
+def test_long_excerpts_of_long_items_are_found(spark):
+    rng = np.random.default_rng(9)
+    words = [f"w{x}" for x in rng.integers(0, 3_000, 30_000)]        # made up
+    item, short = words[:300], words[1_000:1_059]
+    texts = [words[5_000:5_200] + item[80:220] + words[6_000:6_100], words[7_000:7_050] + short[10:39], words[8_000:8_400],
+             words[9_000:9_200] + item[50:60] + words[9_300:9_400], item[:140] + words[10_000:20_000] * 3]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(0, 0), (1, 1), (4, 0)}
+
+
+def test_words_of_a_notice_scattered_over_a_long_line_are_no_notice(spark):
+    label, notice = next(iter(license_scan.TEMPLATES.items()))
+    filler = [f"filler{i}" for i in range(5_000)]
+    scattered = list(filler)
+    for i, word in enumerate(notice.split()):
+        scattered[i * 5_000 // len(notice.split())] = word
+    rows = [" ".join(scattered), " ".join([*filler, notice, *filler]), notice, "\n".join(notice.split()), " ".join(notice.split()[:3])]
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [label in found[i].labels.split(",") for i in range(5)] == [False, True, True, True, False]
+
+
+def test_abusive_beginnings_are_found_in_words_of_any_length(spark):
+    words = "people town market children friends houses river winter summer garden".split()
+    rng = np.random.default_rng(4)
+    prose = [" ".join(words[k] for k in rng.integers(0, 10, 20)) for _ in range(400)]
+    endings = ["s", "ry", "ish", "dom", "like", "ness"]
+    rows = [(i, f"{t} bandit{endings[i % 6]} {t}" if i % 4 == 0 else t) for i, t in enumerate(prose)]     # "bandit" stands in for abuse
+    rows += [(900 + n, f"{prose[0]} bandit{'x' * n} {prose[1]}") for n in (0, 40, 70, 200)] + [(990, prose[2] + " " + "x" * 200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    found = by_id(toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, F.lit(True)))
+    assert all(found[900 + n].score > 0.7 for n in (0, 40, 70, 200)) and found[990].score < 0.3

@@ -28,7 +28,8 @@ from tripcast.llm.word_arrays import ALPHANUMERIC, small_batches, split_words, w
 SEED = 3                # words in a seed
 CHANCE = 1e-9           # most likely share of positions at which a seed's words meet by chance
 PART_BYTES = 32 << 20   # benchmark text that is broadcast at once
-TOGETHER = 256          # alignments worked out side by side
+EXCERPT = 25            # matching words that give an item away however long it is
+CELLS = 1 << 20         # words of passages aligned side by side, padding included
 
 
 @dataclass
@@ -132,7 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``.  A row says that the text repeats the item with an alignment score of
-    at least ``threshold`` (1: word for word), around word ``first_word``.  A large
+    at least ``threshold`` (1: word for word), around word ``first_word``, or an excerpt
+    of at least ``EXCERPT`` words, whatever share of the item that is.  A large
     benchmark is gone through in parts, each with its own pass over the texts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -172,11 +174,13 @@ def _search(docs: DataFrame, seeds: Seeds, threshold: float) -> DataFrame:
             begin = words.first[text] + np.maximum(low - room, 0)
             end = np.minimum(words.first[text] + np.maximum(high, 0) + lengths[item] + room, words.first[text + 1])
             order = np.argsort(end - begin, kind="stable")
-            scores = np.empty(len(text))
-            for i in range(0, len(order), TOGETHER):
-                rows = order[i:i + TOGETHER]
+            scores, done = np.empty(len(text)), 0
+            while done < len(order):      # as many of the next longer passages as fit, at least one
+                padded = (end - begin)[order[done:]] * np.arange(1, len(order) - done + 1)
+                rows = order[done:done + max(1, int(np.searchsorted(padded, CELLS, side="right")))]
                 scores[rows] = align([seeds.items[item[r]] for r in rows], [hashes[begin[r]:end[r]] for r in rows])
-            kept = scores >= threshold
+                done += len(rows)
+            kept = (scores >= threshold) | (scores * lengths[item] >= EXCERPT)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(text[kept])), seeds.ids.take(pa.array(item[kept])), pa.array(scores[kept]),
                  pa.array(np.maximum(low[kept], 0))], names=["doc_id", "item_id", "score", "first_word"])

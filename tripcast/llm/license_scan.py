@@ -1,8 +1,8 @@
 """Licence notices in texts, found by an exact set-similarity join.
 
-Passages of a text and notice templates are sets of words.  A passage is a line, or
-a window of words that runs on over line breaks; windows overlap, so that a notice
-wrapped anywhere lies within one.  A passage gives notice if it contains at least a
+Passages of a text and notice templates are sets of words.  A passage is a window of
+words, whatever the line breaks; windows overlap, so that every notice lies within one,
+and they are short, so that words scattered over a page don't add up.  A passage gives notice if it contains at least a
 given share of a template's words.  The words of a template
 are ordered by how rare they are in the corpus: a passage that reaches the share
 has to hold one of the first few, so only passages with such a word are joined with the
@@ -95,18 +95,14 @@ def matching_passages(docs: DataFrame, templates: dict[str, str], share: float)
         "word string, place int, label string, template array<string>, need int")
     vocabulary = F.array(*map(F.lit, rank))
     docs = docs.where(F.col("text").rlike(_any_word(sorted(first))))
-    lines = (docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.col("line").rlike(_any_word(sorted(first))))
-             .select("doc_id", F.array_intersect(word_list(F.col("line")), vocabulary).alias("words")))
     # Any run of words half as long again as the longest template lies within one window.
     longest = max(len(text.split()) for text in templates.values())
-    windows = (docs.where(F.contains("text", F.lit("\n"))).select("doc_id", word_list(F.col("text")).alias("all"))
-               .select("doc_id", F.explode(F.transform(
-                   F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(max(longest // 2, 1))),
-                   lambda i: F.slice("all", i, 2 * longest))).alias("window"))
-               .where(F.arrays_overlap("window", F.array(*map(F.lit, sorted(first)))))
-               .select("doc_id", F.array_intersect("window", vocabulary).alias("words")))
-    passages = lines.unionByName(windows)
+    passages = (docs.select("doc_id", word_list(F.col("text")).alias("all"))
+                .select("doc_id", F.explode(F.transform(
+                    F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(max(longest // 2, 1))),
+                    lambda i: F.slice("all", i, 2 * longest))).alias("window"))
+                .where(F.arrays_overlap("window", F.array(*map(F.lit, sorted(first)))))
+                .select("doc_id", F.array_intersect("window", vocabulary).alias("words")))
     held = F.array_intersect("template", "words")
     return (passages.select("doc_id", "words", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
             .where(F.size("words") >= F.col("need"))

@@ -28,6 +28,7 @@ from tripcast.llm.word_arrays import Words, mix, small_batches, split_words
 
 SHORTEST_STEM = 5       # letters in a beginning that stands for all its endings
 FUZZY_FROM = 5          # letters from which a whole word is also found with one edit
+LONGEST_TERM = 64       # letters in the longest term that is listed; texts may have longer words
 WINDOW = 6              # words on either side that make up a match's context
 NO_MATCH, FUZZY, EXACT = 0, 1, 2
 
@@ -137,9 +138,10 @@ def learn_lexicon(sample: DataFrame, doubt: float = 0.01) -> dict[str, bool]:
             first[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
             one = order[first]
             toxic = np.asarray(batch["toxic"])[text]
-            one = one[words.end[one] - words.start[one] <= 64]
             raw = words.data.tobytes()
-            listed = [raw[a:b].decode(errors="ignore") for a, b in zip(words.start[one], words.end[one])]
+            # Of a longer word only its beginnings can be listed, so one more letter than the longest is enough.
+            listed = [raw[a:min(b, a + 4 * LONGEST_TERM + 4)].decode(errors="ignore")[:LONGEST_TERM + 1]
+                      for a, b in zip(words.start[one].tolist(), words.end[one].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(listed, pa.string()), pa.array(pair[one].view(np.int64)), pa.array(toxic[one].astype(np.int64))],
                 names=["word", "context", "toxic"])
@@ -149,7 +151,7 @@ def learn_lexicon(sample: DataFrame, doubt: float = 0.01) -> dict[str, bool]:
             .groupBy("word", "context").agg(F.min("toxic").alias("toxic"))
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
     # Beginnings of at least three letters, and the whole word with a closing mark.
-    sizes = F.when(F.length("word") >= 3, F.sequence(F.lit(3), F.length("word") + 1)).otherwise(F.array())
+    sizes = F.when(F.length("word") >= 3, F.sequence(F.lit(3), F.least(F.length("word"), F.lit(LONGEST_TERM)) + 1)).otherwise(F.array())
     starts = (seen.select("toxic", "n", F.explode(F.transform(
                   sizes, lambda k: F.substring(F.concat("word", F.lit("$")), F.lit(1), k))).alias("start"))
               .groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
@@ -180,7 +182,7 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     words = split_words(texts, LETTERS)
     _, one, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
     raw, match = words.data.tobytes(), lexicon.match
-    kinds = np.array([match(raw[a:b].decode(errors="ignore")) if b - a <= 64 else NO_MATCH
+    kinds = np.array([match(raw[a:b].decode(errors="ignore"))
                       for a, b in zip(words.start[one].tolist(), words.end[one].tolist())], dtype=np.int8)
     kind = kinds[which] if len(which) else np.empty(0, np.int8)
     hits = np.flatnonzero(kind)
