@@ -5,6 +5,7 @@ import math
 import os
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -196,11 +197,30 @@ def test_forward_pass_sums_all_segmentations():
     pieces = [b" a", b"b", b"ab", b" ab", b"a", b"bb"]
     chances = np.array([[0.2], [0.1], [0.15], [0.05], [0.3], [0.2]])
     table = language_id.PieceTable(pieces, chances)
-    got = table.word_chances(np.frombuffer(b"abb", np.uint8), np.array([0]), np.array([3]), np.array([True]))
+    got = table.word_chances(np.frombuffer(b"abb", np.uint8), np.array([0]), np.array([3]))
     # " a|b|b", " a|bb" and " ab|b"; no piece covers the mark alone.
     assert math.exp(got[0, 0]) == pytest.approx(0.2 * 0.1 * 0.1 + 0.2 * 0.2 + 0.05 * 0.1, rel=1e-4)
 
 
+def test_forward_pass_covers_the_whole_of_long_words():
+    rng = np.random.default_rng(3)
+    pieces = [" д".encode(), *(p.encode() for p in ("д", "о", "м", "до", "ом", "дом", "мод", "домодом", "одомодомодо"))]
+    chances = rng.uniform(0.01, 0.2, size=(len(pieces), 2))
+    words = [("".join(rng.choice(list("домж"), n)).encode()) for n in (1, 3, 15, 16, 17, 40, 100, 700)] + [b"x" * 90]
+    end = np.cumsum([len(w) + 1 for w in words]) - 1
+    got = language_id.PieceTable(pieces, chances).word_chances(
+        np.frombuffer(b",".join(words), np.uint8), end - [len(w) for w in words], end)
+    for word, logs in zip(words, got):
+        marked = b" " + word
+        for language in range(2):
+            reached = [Fraction(1)]
+            for at in range(1, len(marked) + 1):
+                reached.append(reached[-1] * Fraction(language_id.UNKNOWN) + sum(
+                    reached[at - len(p)] * Fraction(c) for p, c in zip(pieces, chances[:, language]) if marked[:at].endswith(p)))
+            total = reached[-1]
+            assert logs[language] == pytest.approx(math.log(total.numerator) - math.log(total.denominator))
+
+
 def test_lexicon_finds_exactly_the_words_within_one_edit():
     def distance(a, b):
         row = list(range(len(b) + 1))

@@ -5,8 +5,8 @@ probability of a word is the sum over all ways to cut it into pieces, found by a
 forward pass over its bytes; a text's is the product over its words.  Each
 distinct word of a batch is worked out once, thousands side by side.
 
-Words are runs of letters, lower-cased, with a mark where they begin.  A run
-longer than ``PART`` bytes is scored in parts.
+Words are runs of letters, lower-cased, with a mark where they begin.  Of a word of
+any length the pass keeps only the last positions that a piece can span.
 
 Edge cases: a null text, or one without a letter, is ``und`` with score 0.  A tie
 goes to the alphabetically first language.  Without any labelled text every text
@@ -23,9 +23,9 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.word_arrays import ALPHANUMERIC, Words, small_batches, split_words
+from tripcast.llm.word_arrays import ALPHANUMERIC, small_batches, split_words
 
-PART = 32            # bytes of a word scored together
+STRETCH = 32         # bytes of a word between two roundings to scale; a longer word also weighs as one per stretch
 UNKNOWN = 1e-7       # probability of a byte that no piece covers
 BLOCK = 4_096        # words worked out side by side
 UNDETERMINED = "und"
@@ -43,17 +43,7 @@ def vocabulary(model_path: str) -> list[bytes]:
     pieces = (processor.id_to_piece(i) for i in range(processor.get_piece_size())
               if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i)))
     pieces = {p.replace("▁", " ").encode() for p in pieces if p == p.lower()}
-    return sorted(p for p in pieces if len(p) <= PART and LETTERS[list(p.lstrip(b" "))].all() and p.count(b" ") <= 1)
-
-
-def word_parts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte spans of all words, the long ones cut, and whether each begins a word."""
-    size = words.end - words.start
-    parts = -(-size // PART)
-    word = np.repeat(np.arange(len(size)), parts)
-    nth = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = words.start[word] + nth * PART
-    return start, np.minimum(start + PART, words.end[word]), nth == 0
+    return sorted(p for p in pieces if LETTERS[list(p.lstrip(b" "))].all() and p.count(b" ") <= 1)
 
 
 class PieceTable:
@@ -71,47 +61,66 @@ class PieceTable:
             # One more row, of zeros, for what is no piece.
             self.by_length[length] = keys[order], np.vstack([chances[rows][order], np.zeros(chances.shape[1])])
         self.languages = chances.shape[1]
+        self.longest = max(self.by_length, default=1)
 
-    def word_chances(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, initial: np.ndarray) -> np.ndarray:
+    def word_chances(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability in each language (words x languages)."""
         out = np.empty((len(start), self.languages))
-        size = end - start + initial
+        size = end - start + 1   # with the mark before the word
         order = np.argsort(-size, kind="stable")
         for low in range(0, len(order), BLOCK):
             rows = order[low:low + BLOCK]
-            out[rows] = self._forward(data, start[rows], size[rows], initial[rows])
+            out[rows] = self._forward(data, start[rows] - 1, size[rows])
         return out
 
-    def _forward(self, data: np.ndarray, start: np.ndarray, size: np.ndarray, initial: np.ndarray) -> np.ndarray:
-        longest = int(size[0]) if len(size) else 0
-        at = start[:, None] - initial[:, None] + np.arange(longest)
+    def _forward(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The same for words from the longest to the shortest; the mark stands at ``start``."""
+        logs = np.zeros((len(start), self.languages))
+        back = self.longest
+        # Probabilities of the last ``back`` positions, in proportion to the newest.
+        carried = np.zeros((back, len(start), self.languages))
+        carried[-1] = 1
+        for done in range(0, int(size[0]), STRETCH):
+            step = min(STRETCH, int(size[0]) - done)
+            n = np.searchsorted(-size, -done - np.arange(step), side="left")   # words that reach each position
+            found = self._pieces_at(data, start[:n[0]], done, step)
+            reached = np.zeros((back + step, n[0], self.languages))
+            reached[:back] = carried[:, :n[0]]
+            for k in range(step):
+                total = reached[back + k - 1, :n[k]] * UNKNOWN
+                for length, (low, where, some) in found.items():
+                    if k >= low and some[k - low]:
+                        total += reached[back + k - length, :n[k]] * self.by_length[length][1][where[:n[k], k - low]]
+                reached[back + k, :n[k]] = total
+            last = reached[back - 1 + np.minimum(size[:n[0]] - done, step), np.arange(n[0])]
+            logs[:n[0]] += np.log(last)
+            carried = reached[-back:] / last
+        return logs
+
+    def _pieces_at(self, data: np.ndarray, start: np.ndarray, done: int, step: int) -> dict:
+        """Which piece of each length ends at each of the ``step`` positions after ``done``.
+
+        Per length: the first position that it can end at, the pieces' rows in
+        ``by_length`` from there on, and whether there is any at a position.
+        """
+        at = start[:, None] + np.arange(done - self.longest, done + step)
         letters = data[np.clip(at, 0, len(data) - 1)]
-        letters[initial, 0] = 32
+        letters[at == start[:, None]] = 32
         letters = letters.astype(np.uint64) + np.uint64(1)
-        active = np.searchsorted(-size, -np.arange(longest + 1), side="right")  # words that reach each position
-        reached = np.zeros((longest + 1, len(start), self.languages))
-        reached[0] = 1
-        # Hash of the run of ``length`` bytes that ends at each position, grown by one byte at a time.
-        runs = np.zeros((len(start), longest + 1), dtype=np.uint64)
-        found = {}
-        power = 1
-        for length in range(1, longest + 1):
-            runs[:, length:] = letters[:, :longest - length + 1] * np.uint64(power) + runs[:, length:]
+        runs = np.zeros((len(start), step), dtype=np.uint64)   # hash of the bytes before each position
+        found, power = {}, 1
+        for length in range(1, min(self.longest, done + step) + 1):
+            low = max(0, length - 1 - done)
+            first = self.longest + 1 - length
+            runs[:, low:] += letters[:, first + low:first + step] * np.uint64(power)
             power = power * _FACTOR % 2**64
             if length in self.by_length:
                 keys, _ = self.by_length[length]
-                where = np.searchsorted(keys, runs[:, length:])
+                where = np.searchsorted(keys, runs[:, low:])
                 where[where == len(keys)] = 0
-                found[length] = np.where(keys[where] == runs[:, length:], where, len(keys)).astype(np.int32)
-        for position in range(1, longest + 1):
-            n = active[position]
-            total = reached[position - 1, :n] * UNKNOWN
-            for length, where in found.items():
-                if length > position:
-                    break
-                total += reached[position - length, :n] * self.by_length[length][1][where[:n, position - length]]
-            reached[position, :n] = total
-        return np.log(np.maximum(reached[size, np.arange(len(size))], 1e-300))
+                hit = keys[where] == runs[:, low:]
+                found[length] = low, np.where(hit, where, len(keys)).astype(np.int32), hit.any(axis=0)
+        return found
 
 
 def learn_chances(labelled: DataFrame, model_path: str, pieces: list[bytes]) -> tuple[list[str], np.ndarray]:
@@ -152,7 +161,7 @@ def identify_languages(docs: DataFrame, labelled: Column, model_path: str, per_l
 
     Learns from rows of ``docs`` for which ``labelled`` holds and ``lang`` is given:
     about ``per_language`` texts of each language, picked by a hash of their id.
-    The score is how clearly an average word speaks for the language.
+    The score is how clearly an average word, or stretch of a long one, speaks for the language.
     """
     spark = docs.sparkSession
     learn = docs.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -172,15 +181,14 @@ def identify_languages(docs: DataFrame, labelled: Column, model_path: str, per_l
         table = shared.value
         for batch in small_batches(batches, "text", 3 << 20):
             words = split_words(batch["text"], LETTERS)
-            start, end, initial = word_parts(words)
-            parts = Words(words.data, start, end, np.searchsorted(start, np.append(words.start, len(words.data))[words.first]))
-            _, sample, which = np.unique(parts.hashes() ^ initial.astype(np.uint64), return_index=True, return_inverse=True)
-            known = table.word_chances(words.data, start[sample], end[sample], initial[sample])
+            _, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            known = table.word_chances(words.data, words.start[sample], words.end[sample])
             best, clear = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            some = parts.counts > 0
+            some = words.counts > 0
             if some.any():
-                sums = np.column_stack([np.add.reduceat(column[which], parts.first[:-1][some]) for column in known.T])
-                mean = sums / parts.counts[some][:, None]
+                first = words.first[:-1][some]
+                sums = np.column_stack([np.add.reduceat(column[which], first) for column in known.T])
+                mean = sums / np.add.reduceat(-(-(words.end - words.start) // STRETCH), first)[:, None]
                 weight = np.exp(mean - mean.max(axis=1, keepdims=True))
                 best[some] = sums.argmax(axis=1)
                 clear[some] = weight.max(axis=1) / weight.sum(axis=1)
