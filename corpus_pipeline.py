@@ -6,10 +6,10 @@ returns token ids.  :func:`run` writes every stage's result to the shared folder
 so that a lost executor costs no more than the stage at hand.
 
 Edge cases: texts that are null, empty or without a letter have no language and go
-in the first stage.  Rows that share an id stay or go together, but of rows with the
-same id and text one is left by the search for copies.  A row without an id is
-judged by no stage and stays.  Without labels no text is toxic, without benchmark
-items none is leaked, and an empty table stays empty.
+in the first stage.  Every row is judged by its own text, also if it shares its id
+with others or has none; of rows with the same id and text one is left by the search
+for copies.  Without labels no text is toxic, without benchmark items none is leaked,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,24 +25,29 @@ from tripcast.session import fresh_dir
 
 CLEAREST_LANGUAGE = 0.5   # a text whose average word leaves the language more open is rejected
 TOXIC_FROM = 0.7
-BROADCAST_IDS = 1_000_000   # 8 MB of ids
+BROADCAST_KEYS = 1_000_000   # 8 MB of keys
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a 64-bit hash of id and text as ``doc_id``: ids may repeat or be missing."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't among the rejected ones.
+    """Documents whose key isn't among the rejected ones.
 
     As long as these are few, they are broadcast and no text is shuffled.
     """
-    rejected = settled(rejected.select("doc_id").distinct())
-    if rejected.count() <= BROADCAST_IDS:
+    rejected = settled(rejected.select(F.col("doc_id").alias("rejected_key")).distinct())
+    if rejected.count() <= BROADCAST_KEYS:
         rejected = F.broadcast(rejected)
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("rejected_key"), "left_anti")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents written in one of the languages that labelled documents have."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = language_id.identify_languages(docs, F.lit(True), model)
+    found = language_id.identify_languages(_keyed(docs), F.lit(True), model)
     return _without(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED)
                                       | (F.col("score") < CLEAREST_LANGUAGE)))
 
@@ -50,22 +55,29 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def without_abuse(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic documents."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return _without(docs, toxicity.score_toxicity(docs, labels, F.lit(True)).where(F.col("score") >= TOXIC_FROM))
+    model = toxicity.learn_toxicity(docs, labels, F.lit(True))
+    return _without(docs, toxicity.rate_texts(_keyed(docs), model).where(F.col("score") >= TOXIC_FROM))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = _without(docs, shingle_join.near_duplicates(docs).where(~F.col("kept")))
-    repeated = settled(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    keyed = _keyed(docs)
+    linked = settled(shingle_join.near_duplicates(keyed).where("n_links > 0").select("doc_id", "group_id"))
+    ids = docs.select(F.col("doc_id").alias("own"), F.xxhash64("doc_id", "text").alias("doc_id"))
+    chosen = (linked.join(ids, "doc_id").groupBy("group_id")
+              .agg(F.min(F.struct(F.col("own").isNull(), "own", "doc_id")).alias("first")).select("first.doc_id"))
+    kept = _without(docs, linked.join(chosen, "doc_id", "left_anti"))
+    repeated = settled(keyed.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    again = kept.join(repeated.withColumnRenamed("doc_id", "key"),
+                      F.xxhash64(kept["doc_id"], kept["text"]) == F.col("key"), "left_semi")
     return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    return _without(docs, decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    return _without(docs, decontamination.find_leaks(_keyed(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ def corpus(spark, tmp_path_factory):
     texts[None] = prose(rng, GERMAN, 60)                               # a row without an id
     rows = [(i, t, ("en", "de")[i % 2] if i in range(200) else None, None, None) for i, t in texts.items()]
     rows.append(rows[7])                                               # a repeated row
+    rows += [(401, f"you bandit {prose(rng, ENGLISH, 60)} bandit", None, None, None),   # one id, a toxic and a clean text
+             (401, prose(rng, ENGLISH, 60), None, None, None)]
+    rows.append((None, f"you bandit {prose(rng, GERMAN, 60)} bandit", None, None, None))
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, None, int(i in toxic)) for i in range(200)] + [(None, 1, 1), (4, None, None)],
                           "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -45,14 +48,16 @@ def corpus(spark, tmp_path_factory):
 def test_each_stage_drops_what_it_should_and_no_more(spark, corpus):
     folder, texts, dropped = corpus
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), set(texts)
+    left.add(401)
     columns = docs.columns
     for (_, stage), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = stage(spark, docs, folder).checkpoint()
         left -= gone
         assert docs.columns == columns and {r.doc_id for r in docs.select("doc_id").collect()} == left
-    assert docs.count() == len(left)   # the repeated row is gone, too
+    assert docs.count() == len(left)   # the repeated row is gone, too, and so are toxic texts with a shared or no id
+    assert docs.where(F.col("text").contains("bandit")).isEmpty()
     encoded = {r.doc_id: r for r in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()}
-    assert {i: r.text for i, r in encoded.items()} == {i: texts[i] for i in left}
+    assert {i: r.text for i, r in encoded.items() if i != 401} == {i: texts[i] for i in left - {401}}
     assert all(len(r.ids) == 4 * r.n_tokens > 0 for r in encoded.values())
 
 

@@ -218,17 +218,23 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray, hold: float = 1.0) -> n
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_rows: int = 10_000) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every text in ``docs``.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What was learnt from labelled texts: abusive terms and the weights of the findings."""
+
+    terms: dict
+    weights: np.ndarray
+
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows for which ``training``
-    holds are learnt from, at most about ``sample_rows`` of them.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_rows: int = 10_000) -> ToxicityModel:
+    """Learn from texts that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+
+    Only rows for which ``training`` holds count, at most about ``sample_rows`` of them.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sample = _sampled(docs, labels, training, sample_rows)
     lexicon = Lexicon(learn_lexicon(sample))
-    shared = spark.sparkContext.broadcast(lexicon.terms)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon.terms)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Lexicon(shared.value)
@@ -241,11 +247,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_
     weights = PRIOR
     if len(set(rows["toxic"].to_pylist())) == 2:
         weights = fit_weights(np.column_stack([rows[c] for c in "abcd"]), np.asarray(rows["toxic"]))
+    return ToxicityModel(lexicon.terms, weights)
+
+
+def rate_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every text in ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Lexicon(shared.value)
+        known, weights = Lexicon(shared.value.terms), shared.value.weights
         for batch in small_batches(batches, "text"):
             chance = 1 / (1 + np.exp(-_features(batch["text"], known) @ weights))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(chance)], names=["doc_id", "score"])
 
-    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(score, "doc_id long, score double")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
+            .mapInArrow(score, "doc_id long, score double"))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_rows: int = 10_000) -> DataFrame:
+    """Learn from the labelled texts of ``docs`` and rate all of them."""
+    return rate_texts(docs, learn_toxicity(docs, labels, training, sample_rows))
