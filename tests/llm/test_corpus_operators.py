@@ -110,6 +110,25 @@ def test_vectors_link_as_by_brute_force(spark):
     assert [found[i].n_links for i in range(241, 247)] == [0, 0, 0, 0, 1, 1]
 
 
+@pytest.mark.parametrize("shared", [0.0, 0.7])
+def test_near_vectors_meet_and_others_hardly_do_also_with_a_common_direction(shared):
+    rng = np.random.default_rng(2)
+
+    def units(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    own = units(rng.normal(size=(6_000, 128)))
+    x = units(math.sqrt(shared) * np.eye(128)[0] + math.sqrt(1 - shared) * own)   # mean cosine: ``shared``
+    aside = rng.normal(size=x.shape)
+    aside = units(aside - (aside * x).sum(axis=1, keepdims=True) * x)
+    near = 0.95 * x + math.sqrt(1 - 0.95 ** 2) * aside
+    tables = embedding_dedup.HammingTables.fit(x[:3_000], len(x), 0.95, 0.995)
+    keys = tables.keys(x)
+    assert (keys == tables.keys(near)).any(axis=1).mean() >= 0.95
+    met = sum((np.unique(column, return_counts=True)[1] ** 2).sum() - len(x) for column in keys.T) / len(x)
+    assert met < 6 * tables.count   # chance meetings per vector; all pairs would be 6,000 a table
+
+
 def test_rows_without_an_id_do_not_disturb_the_others(spark):
     same = "one licence notice under the mit license for one and all people of the town"
     docs = spark.createDataFrame([(None, same), (None, same), (5, same), (6, same)], "doc_id long, text string")

@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, found through learnt binary codes.
 
 Iterative quantisation learns rotations that turn vectors into balanced binary
-codes.  Substrings of the codes index the vectors in many Hamming tables; the
+codes, after the mean direction is taken away, which embeddings often share.  Substrings of the codes index the vectors in many Hamming tables; the
 vectors that meet in a table are held against each other with the original
 numbers, in double precision.
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +41,65 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarra
     return axes @ rotation
 
 
-def table_plan(n: int, bits: int, threshold: float, recall: float) -> tuple[int, int]:
+def table_plan(n: int, bits: int, agreement: float, recall: float) -> tuple[int, int]:
     """Bits per Hamming table and number of tables for ``n`` vectors.
 
     Keys grow with the logarithm of ``n``, so that chance meetings per vector stay
-    constant; tables are added until a pair at the threshold meets with ``recall``.
+    constant; tables are added until two vectors meet with ``recall`` that have
+    each bit in common with a chance of ``agreement``.
     """
     width = min(bits, max(8, math.ceil(math.log2(max(n, 2)))))
-    same = (1 - math.acos(min(threshold, 1 - 1e-9)) / math.pi) ** width
-    return width, max(1, math.ceil(math.log(1 - recall) / math.log(1 - same)))
+    return width, max(1, math.ceil(math.log(1 - recall) / math.log1p(-min(agreement, 1 - 1e-9) ** width)))
+
+
+def bit_agreement(units: np.ndarray, centre: np.ndarray, threshold: float) -> float:
+    """How likely a vector and one at the threshold have a bit in common, once centred.
+
+    Each vector gets such a partner in a random direction, and the angle between the
+    two is measured as seen from ``centre``.  Nine in ten vectors agree more often.
+    """
+    aside = np.random.default_rng(0).normal(size=units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    a, b = units - centre, threshold * units + math.sqrt(max(0.0, 1 - threshold ** 2)) * aside - centre
+    cosine = (a * b).sum(axis=1) / np.maximum(np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1), 1e-12)
+    return float(np.quantile(1 - np.arccos(np.clip(cosine, 0, 1)) / np.pi, 0.1))
+
+
+@dataclass(frozen=True)
+class HammingTables:
+    """Turns vectors into one bucket key per table."""
+
+    centre: np.ndarray
+    rotations: list[np.ndarray]
+    width: int
+    count: int
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n: int, threshold: float, recall: float) -> HammingTables:
+        """Tables for ``n`` vectors like those of ``sample``."""
+        units = _units(sample)
+        centre, bits = units.mean(axis=0), units.shape[1]
+        width, count = table_plan(n, bits, bit_agreement(units, centre, threshold), recall)
+        rotations = [learn_rotation(units - centre, seed) if len(units) > 1 else np.eye(bits)
+                     for seed in range(math.ceil(count / (bits // width)))]
+        return cls(centre, rotations, width, count)
+
+    def keys(self, x: np.ndarray) -> np.ndarray:
+        """Bucket keys (vectors x tables)."""
+        x = _units(x) - self.centre
+        weights = np.uint64(1) << np.arange(self.width, dtype=np.uint64)
+        out = []
+        for rotation in self.rotations:
+            bits = (x @ rotation >= -1e-9).astype(np.uint64)   # rounding doesn't part vectors at the centre
+            for low in range(0, bits.shape[1] - self.width + 1, self.width):
+                out.append(mix(bits[:, low:low + self.width] @ weights * np.uint64(65_536) + np.uint64(len(out))))
+        return np.stack(out[:self.count], axis=1)
+
+
+def _units(x: np.ndarray) -> np.ndarray:
+    x = x / np.abs(x).max(axis=1, keepdims=True)  # keeps the squares of huge and tiny numbers finite
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -99,28 +150,14 @@ def _edges(classes: DataFrame, length: int, n: int, threshold: float, recall: fl
            sample_rows: int) -> DataFrame:
     """Edges between linked vectors of one length, enough to connect them."""
     sample = np.array([r[0] for r in classes.select("v").limit(sample_rows).collect()], dtype=np.float64)
-    sample /= np.abs(sample).max(axis=1, keepdims=True)
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    width, tables = table_plan(n, length, threshold, recall)
-    per_rotation = max(1, length // width)
-    rotations = [learn_rotation(sample, seed) if len(sample) > 1 else np.eye(length)
-                 for seed in range(math.ceil(tables / per_rotation))]
-    weights = np.uint64(1) << np.arange(width, dtype=np.uint64)
+    tables = HammingTables.fit(sample, n, threshold, recall)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _matrix(batch["v"])
-            out = []
-            for r, rotation in enumerate(rotations):
-                bits = (x @ rotation >= 0).astype(np.uint64)
-                for t in range(per_rotation):
-                    part = bits[:, t * width:(t + 1) * width]
-                    out.append(mix(part @ weights[:part.shape[1]] * np.uint64(65_536)
-                                   + np.uint64(r * per_rotation + t)))
-            flat = pa.array(np.stack(out[:tables], axis=1).view(np.int64).ravel())
-            offsets = pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(out[:tables]))
+            flat = pa.array(tables.keys(_matrix(batch["v"])).view(np.int64).ravel())
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * tables.count)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(offsets, flat)],
                                              names=["id", "keys"])
 
@@ -134,9 +171,7 @@ def _edges(classes: DataFrame, length: int, n: int, threshold: float, recall: fl
 
 
 def _linked(unit: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    x = _matrix(unit["v"])
-    x = x / np.abs(x).max(axis=1, keepdims=True)  # keeps the squares of huge and tiny numbers finite
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = _units(_matrix(unit["v"]))
     linked = x[left] @ x[right].T >= threshold
     if left is right:
         np.fill_diagonal(linked, False)
