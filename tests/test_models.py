@@ -191,7 +191,7 @@ def numpy_ols(pdf, label, predictors):
 
 def test_ten_predictor_summary_matches_numpy(spark, sf01):
     got = {r.term: r for r in MJ.ten_predictor_ols(spark, sf01).collect()}
-    pdf = MJ._initial_with_codes(spark, sf01).toPandas()
+    pdf = MJ.initial_with_codes(spark, sf01).toPandas()
     preds = MJ.FEATURE_SETS["ten"]
     ref = numpy_ols(pdf, "trip_duration", preds)
     for i, t in enumerate(["(Intercept)", *preds]):
@@ -233,7 +233,7 @@ def test_feature_sets_nested(spark, sf01):
     for r in rows:
         sets.setdefault(r.set, []).append(r.term)
     assert len(sets["ten"]) == 11 and len(sets["eight"]) == 9 and len(sets["seven"]) == 8
-    pdf = MJ._initial_with_codes(spark, sf01).toPandas()
+    pdf = MJ.initial_with_codes(spark, sf01).toPandas()
     for name, preds in MJ.FEATURE_SETS.items():
         assert_matches_numpy({r.term: r for r in rows if r.set == name}, pdf, preds)
 

@@ -27,26 +27,27 @@ SUMS_SCHEMA = ("source_file string, pickup_month int, pickup_hour int, n long, "
 MODEL_SCHEMA = "slot int, coefficient double"
 
 
-def file_sums(trips: DataFrame) -> DataFrame:
-    """Counts, sums and products of prepared trips per ``source_file``, month and hour."""
+def file_sums(trips: DataFrame, part: str = "source_file") -> DataFrame:
+    """Counts, sums and products of prepared trips per ``part`` of them, month and hour."""
     centred = complete_rows(trips).select(
-        "source_file", "pickup_month", "pickup_hour", *((F.col(c) - F.lit(m)).alias(f"x{i}") for i, (c, m) in enumerate(zip(MEASURED, CENTRES))))
-    return centred.groupBy("source_file", "pickup_month", "pickup_hour").agg(
+        part, "pickup_month", "pickup_hour", *((F.col(c) - F.lit(m)).alias(f"x{i}") for i, (c, m) in enumerate(zip(MEASURED, CENTRES))))
+    return centred.groupBy(part, "pickup_month", "pickup_hour").agg(
         F.count("*").alias("n"), *(F.sum(f"x{i}").alias(f"s{i}") for i in range(len(MEASURED))),
         *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i, j in PAIRS))
 
 
-def solve_ridge(sums: DataFrame, penalty: float = RIDGE_PENALTY) -> tuple[int, list[tuple[int, float]]]:
+def solve_ridge(sums: DataFrame, penalty: float = RIDGE_PENALTY, hours: int | None = None) -> tuple[int, list[tuple[int, float]]]:
     """Rows in the model, and its coefficient per slot (-1: intercept), as a fit on those rows gives them.
 
-    Slots are numbered as in :mod:`tripcast.operators.models`.  Without rows there are none.
+    Slots are numbered as in :mod:`tripcast.operators.models`, with ``hours`` dummies for the
+    hour if given.  Without rows there are none.
     """
     cells = np.array([tuple(r) for r in sums.groupBy("pickup_month", "pickup_hour").agg(
         *(F.sum(c) for c in sums.columns[3:])).collect()], dtype=float)
     if not len(cells):
         return 0, []
     month, hour, count = cells[:, 0], cells[:, 1], cells[:, 2]
-    dummies = np.column_stack([month[:, None] == np.arange(month.max()), hour[:, None] == np.arange(hour.max())]).astype(float)
+    dummies = np.column_stack([month[:, None] == np.arange(month.max()), hour[:, None] == np.arange(hours or hour.max())]).astype(float)
     width, k = dummies.shape[1], len(MEASURED)
     total, sums_, pairs = count.sum(), cells[:, 3:3 + k], cells[:, 3 + k:].sum(axis=0)
     squares = np.zeros((width + k, width + k))
