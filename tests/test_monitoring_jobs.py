@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from row_helpers import assert_same_rows, duckdb_rows, spark_rows
-from tripcast.operators import cleaning, drift, models
+from tripcast.operators import cleaning, drift, models, trees
 from tripcast.plans import model_jobs, monitoring_jobs
 from tripcast.sources import csv_lines, tables, versioned
 
@@ -76,3 +76,15 @@ def test_trees_halve_the_error_of_the_ridge(spark, sf01, tmp_path):
     saved = PipelineModel.load(versioned.current_path(spark, f"{tmp_path}/nonlinear"))
     error = models.predict(saved, train, ["trip_duration"]).agg(F.avg((F.col("prediction") - F.col("trip_duration")) ** 2)).first()[0]
     assert error == pytest.approx(rows["nonlinear"].mse, rel=0.5)
+
+
+def test_many_trips_are_shared_out_among_the_trees(spark, sf01, tmp_path):
+    train = models.complete_rows(model_jobs.full_sides(spark, sf01).where("split = 'train'"))
+    error = F.avg((F.col("prediction") - F.col("trip_duration")) ** 2)
+    whole, shared = trees.fit_tree_model(train), trees.fit_tree_model(train, share_rows=2_000)
+    forests = [s for s in shared.stages if hasattr(s, "getNumTrees")]
+    assert [f.getNumTrees for f in forests] == [8] * 5      # 40 trees in all, each on a fifth of the trips
+    shared.write().save(f"{tmp_path}/shared")
+    found = [models.predict(m, train, ["trip_duration"]).agg(error).first()[0]
+             for m in (whole, shared, PipelineModel.load(f"{tmp_path}/shared"))]
+    assert found[1] == pytest.approx(found[2], rel=1e-9) and found[1] < 1.15 * found[0]
