@@ -81,9 +81,13 @@ def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document (four bytes each), with the text that they decode to."""
+    """Token ids of every document (four bytes each), with the text that they decode to.
+
+    The ids are written before they are decoded: in one go each task would hold two Python
+    processes, and an executor keeps them, with their memory, for all later stages.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    decoded = byte_bpe.decode_ids(settled(byte_bpe.encode_texts(docs, ranks)), ranks)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           F.col("decoded").cast("string").alias("text"))
 

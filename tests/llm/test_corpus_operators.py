@@ -378,3 +378,19 @@ def test_abusive_beginnings_are_found_in_words_of_any_length(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
     found = by_id(toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, F.lit(True)))
     assert all(found[900 + n].score > 0.7 for n in (0, 40, 70, 200)) and found[990].score < 0.3
+
+
+def test_learning_terms_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    # Made-up sentences; "bandit" stands in for an abusive word.
+    names = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400)]
+    rows = [(f"{name} {'bandit' if i % 4 == 0 else 'friend'} {name}", int(i % 4 == 0)) for i, name in enumerate(names)]
+    sample = spark.createDataFrame(rows, "text string, toxic int").select(counted("text").alias("text"), "toxic")
+    assert "bandit" in str(toxicity.learn_lexicon(sample))
+    assert read.value == len(rows)

@@ -65,3 +65,10 @@ def test_empty_tables_pass_through_the_whole_pipeline(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{corpus[0]}/{name}.parquet").where(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_decoding_shares_no_task_with_encoding(spark, corpus):
+    """A task with both would hold two Python processes."""
+    docs = spark.read.parquet(f"{corpus[0]}/documents.parquet")
+    plan = corpus_pipeline.token_ids(spark, docs, corpus[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.groups import settled
 from tripcast.llm.language_id import LETTERS
 from tripcast.llm.word_arrays import Words, mix, small_batches, split_words
 
@@ -146,10 +147,10 @@ def learn_lexicon(sample: DataFrame, doubt: float = 0.01) -> dict[str, bool]:
                 [pa.array(listed, pa.string()), pa.array(pair[one].view(np.int64)), pa.array(toxic[one].astype(np.int64))],
                 names=["word", "context", "toxic"])
 
-    seen = (sample.select(F.lower("text").alias("text"), "toxic")
-            .mapInArrow(contexts, "word string, context long, toxic long")
-            .groupBy("word", "context").agg(F.min("toxic").alias("toxic"))
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
+    seen = settled(sample.select(F.lower("text").alias("text"), "toxic")
+                   .mapInArrow(contexts, "word string, context long, toxic long")
+                   .groupBy("word", "context").agg(F.min("toxic").alias("toxic"))
+                   .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
     # Beginnings of at least three letters, and the whole word with a closing mark.
     sizes = F.when(F.length("word") >= 3, F.sequence(F.lit(3), F.least(F.length("word"), F.lit(LONGEST_TERM)) + 1)).otherwise(F.array())
     starts = (seen.select("toxic", "n", F.explode(F.transform(
